@@ -4,6 +4,7 @@ from tripworks.functions.trips import (
     base_id,
     month_start,
     hour_start,
+    ntz_literal,
     payment_type_description,
     trip_key,
     PAYMENT_TYPE_LABELS,
@@ -12,6 +13,7 @@ from tripworks.functions.trips import (
 __all__ = [
     "base_id",
     "month_start",
+    "ntz_literal",
     "hour_start",
     "payment_type_description",
     "trip_key",

@@ -50,6 +50,13 @@ def trip_key(vendor: Column, pickup: Column) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
+def ntz_literal(value) -> Column:
+    """A timestamp_ntz literal for a naive datetime (or date), free of time zones."""
+    if not hasattr(value, "hour"):
+        return F.lit(value.strftime("%Y-%m-%d")).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_start(ts: Column) -> Column:
     """First instant of the timestamp's calendar month, as timestamp_ntz.
 

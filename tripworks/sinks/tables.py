@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                   cluster_by: Sequence[str] = (), fmt: str = "parquet",
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None,
+                  bucket_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Create or replace table ``name`` from ``df`` and return it read back.
 
     ``partition_by`` gives one storage folder per value.  ``cluster_by``
@@ -22,7 +23,9 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     min/max statistics let filters on them skip row groups.  Rows are
     range-partitioned on the partition and cluster columns before writing:
     a hot partition value is split over several tasks instead of landing
-    in one, and every task writes few files.
+    in one, and every task writes few files.  ``bucket_by`` hash-buckets
+    the table so joins and aggregations on those columns against another
+    table with the same buckets need no shuffle.
     """
     layout = [*partition_by, *cluster_by]
     out = df
@@ -33,6 +36,9 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     writer = out.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer = writer.bucketBy(n, *bucket_by).sortBy(*bucket_by)
     writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
