@@ -42,6 +42,14 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
+
+
 @pytest.fixture
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="tripworks-test-")
