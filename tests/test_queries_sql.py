@@ -93,3 +93,10 @@ def test_clean_export_reports_removed_rows(spark, sf_small, scratch):
     kept.write.parquet(scratch + "/kept")
     zero = duck(sf_small).execute("select count(*) from yellow_trips where passenger_count = 0").fetchall()[0][0]
     assert seen.get["zero_passengers"] == zero
+
+
+def test_partition_sizes_cover_all_rows(spark, sf_small):
+    from tripworks.session import read_table
+    sizes = warehouse.trip_partition_sizes_job(spark, sf_small).collect()
+    assert sum(r.rows for r in sizes) == read_table(spark, sf_small, "yellow_trips").count()
+    assert all(r.rows > 0 for r in sizes)
