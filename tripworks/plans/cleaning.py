@@ -59,14 +59,17 @@ def clean_yellow_export(trips: DataFrame, stage_path: str, table: str) -> DataFr
     ValueError if two column names normalise to the same name.
     """
     kept, seen = drop_empty_rides(trips)
-    dated = kept.withColumn("tpep_pickup_date", F.to_date("tpep_pickup_datetime"))
+    written = Observation("kept_rides")
+    dated = (kept.withColumn("tpep_pickup_date", F.to_date("tpep_pickup_datetime"))
+                 .observe(written, F.count_if(~(F.col("passenger_count") > 0)).alias("bad"),
+                          F.count(F.lit(1)).alias("rows_out")))
     write_partitioned_by_date(dated, stage_path, "tpep_pickup_date")
-    metrics = seen.get
-    log.info("removed %s zero-passenger rows of %s", metrics.get("zero_passengers"), metrics.get("rows_in"))
+    dropped, stored_rows = seen.get, written.get
+    log.info("removed %s zero-passenger rows of %s; stored %s",
+             dropped.get("zero_passengers"), dropped.get("rows_in"), stored_rows.get("rows_out"))
+    if stored_rows.get("bad"):
+        raise DataQualityError(f"{stored_rows['bad']} stored rows have no passengers")
     stored = dated.sparkSession.read.parquet(stage_path)
-    check = stored.agg(F.count_if(F.col("passenger_count") <= 0).alias("bad")).first()
-    if check.bad:
-        raise DataQualityError(f"{check.bad} stored rows have no passengers")
     published = normalize_names(stored.select(*dated.columns))
     return replace_table(published, table)
 

@@ -3,8 +3,10 @@
 * :func:`score_in_batches` applies any Python model with a pandas
   ``predict`` to Arrow batches via ``mapInPandas``: only the feature
   columns cross to Python, and memory per task is one batch;
-* :func:`fit_duration_model` trains a Spark ML regression on earlier trips
-  and scores later ones; the fitted pipeline is saved for batch scoring.
+* :func:`fit_duration_model` trains a Spark ML linear regression on
+  earlier trips and scores later ones; with three features the fit is one
+  pass of summary statistics (normal equations), and the fitted pipeline
+  is saved for batch scoring.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,8 +93,7 @@ def fit_duration_model(trips: DataFrame, model_path: str | None = None) -> tuple
     test = _window(data, "tpep_pickup_datetime", TEST_WINDOW)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5,
-                     lossType="absolute", seed=7),
+        LinearRegression(featuresCol="features", labelCol="label"),
     ])
     model = pipeline.fit(train)
     if model_path:
