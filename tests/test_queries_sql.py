@@ -31,6 +31,9 @@ CASES = [
     (cleaning.export_trips_by_run_date_job, cleaning.EXPORT_TRIPS_BY_RUN_DATE_SQL),
     (landing.audit_trip_files_job, landing.AUDIT_TRIP_FILES_SQL),
     (users.flatten_user_responses_job, users.FLATTEN_USER_RESPONSES_SQL),
+    (users.decode_user_messages_job, users.DECODE_USER_MESSAGES_SQL),
+    (users.reject_user_messages_job, users.REJECT_USER_MESSAGES_SQL),
+    (users.upsert_users_from_stream_job, users.UPSERT_USERS_FROM_STREAM_SQL),
     (scoring.predict_trip_duration_job, scoring.PREDICT_TRIP_DURATION_SQL),
     (database.load_trip_table_to_database_job, database.LOAD_TRIP_TABLE_TO_DATABASE_SQL),
     (database.yellow_trip_count_by_pickup_time_job, database.YELLOW_TRIP_COUNT_BY_PICKUP_TIME_SQL),
