@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripworks.session import read_table, table_database
 from tripworks.sinks.tables import replace_table
+from tripworks.sources.files import read_by_extension
 from tripworks.sources.jdbc import LOAD_BATCH, load_to_database, query_database
 
 #: Name of the loaded yellow trip table.
@@ -39,6 +40,11 @@ def load_trips(spark: SparkSession, trips: DataFrame, table: str = TRIPS_TABLE)
     return replace_table(trips, f"{db}.{table}")
 
 
+def load_file(spark: SparkSession, path: str, table: str, schema: str | None = None) -> DataFrame:
+    """Load one CSV or Parquet file (chosen by suffix) into ``table``."""
+    return load_trips(spark, read_by_extension(spark, path, schema), table)
+
+
 def rows_per_pickup_time(spark: SparkSession, table: str = TRIPS_TABLE) -> DataFrame:
     """Rows per exact pickup time of the loaded table, computed where it lives."""
     sql = (f"SELECT tpep_pickup_datetime, COUNT(*) AS row_cnt FROM {{t}} "

@@ -48,3 +48,11 @@ def partition_row_counts(table: DataFrame, partition_column: str,
     """Row count of each storage partition, largest first."""
     return (table.groupBy(partition_column).agg(F.count(F.lit(1)).alias(count_name))
                  .orderBy(F.col(count_name).desc()))
+
+
+def materialize(df: DataFrame, name: str, as_table: bool = False) -> DataFrame:
+    """Keep a model as a temporary view (recomputed on use) or as a table."""
+    if as_table:
+        return replace_table(df, name)
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
