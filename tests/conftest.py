@@ -24,7 +24,7 @@ def data_root() -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tripworks-test-ckpt-")
     warehouse = tempfile.mkdtemp(prefix="tripworks-test-wh-")
-    session = build_session(master="local[4]", shuffle_partitions=8, extra={
+    session = build_session(master="local[8]", shuffle_partitions=4, extra={
         "spark.checkpoint.dir": ckpt,
         "spark.sql.warehouse.dir": warehouse,
     })

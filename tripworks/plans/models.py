@@ -271,8 +271,10 @@ def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = read_table(spark, data_dir, "taxi_zones")
     orphans = zone_orphans(staged, zones)
     db = table_database(spark)
-    mart = replace_table(monthly_zone_revenue(build_fact_trips_job(spark, data_dir)),
-                         f"{db}.dm_monthly_zone_revenue")
+    yellow = read_table(spark, data_dir, "yellow_trips")
+    dim = replace_table(dim_zones(zones), f"{db}.dim_zones")
+    fact = replace_table(fact_trips(staged, stage_trips(yellow, "yellow"), dim), f"{db}.fact_trips")
+    mart = replace_table(monthly_zone_revenue(fact), f"{db}.dm_monthly_zone_revenue")
     checks = [
         Check("unique_tripid", "stage_green_trips", "warn", tripid_duplicates(staged)),
         Check("not_null_tripid", "stage_green_trips", "warn", null_rows(staged, "tripid")),

@@ -2,8 +2,10 @@
 
 Jobs write intermediate and final tables under the folder the cluster names
 in ``spark.checkpoint.dir``: that folder is shared by all executors, so a
-written table survives the loss of any one of them.  A session without that
-setting (a laptop or a test) gets a fresh private folder.
+written table survives the loss of any one of them.  A local session
+without that setting (a laptop or a test) gets a fresh private folder; a
+cluster session without it is an error, since a folder on one machine would
+not be shared.
 """
 
 from __future__ import annotations
@@ -50,6 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tripworks-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
