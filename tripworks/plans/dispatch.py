@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripworks.functions import base_id
 from tripworks.operators.filters import date_range
 from tripworks.operators.stats import approx_distinct
-from tripworks.schemas import HVFHV_DDL
+from tripworks.schemas import HVFHV_DDL, columns
 from tripworks.session import fresh_dir, read_table
 
 #: Default licence for the per-licence trip listing.
@@ -61,7 +61,6 @@ def enrich_dispatch(trips: DataFrame) -> DataFrame:
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
     """Select and cast columns to a declared layout (by name)."""
-    from tripworks.schemas import columns
     return df.select(*[F.col(name).cast(type_).alias(name) for name, type_ in columns(ddl)])
 
 
