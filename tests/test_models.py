@@ -16,6 +16,7 @@ CASES = [
     (m.check_payment_type_accepted_job, m.CHECK_PAYMENT_TYPE_ACCEPTED_SQL),
     (m.check_zone_relationships_job, m.CHECK_ZONE_RELATIONSHIPS_SQL),
     (m.check_mart_total_not_null_job, m.CHECK_MART_TOTAL_NOT_NULL_SQL),
+    (m.data_quality_report_job, m.DATA_QUALITY_REPORT_SQL),
 ]
 
 

@@ -428,3 +428,26 @@ WHERE dropoff_locationid IS NOT NULL
 CHECK_MART_TOTAL_NOT_NULL_SQL = f"""
 SELECT revenue_zone, revenue_month, service_type FROM ({MONTHLY_ZONE_REVENUE_SQL})
 WHERE revenue_monthly_total_amount IS NULL"""
+
+DATA_QUALITY_REPORT_SQL = f"""
+SELECT check_name, model, severity, failures,
+  CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM (
+  SELECT 'unique_tripid' AS check_name, 'stage_green_trips' AS model, 'warn' AS severity,
+    (SELECT count(*) FROM ({CHECK_TRIPID_UNIQUE_SQL})) AS failures
+  UNION ALL
+  SELECT 'not_null_tripid', 'stage_green_trips', 'warn',
+    (SELECT count(*) FROM ({STAGE_GREEN_TRIPS_SQL}) WHERE tripid IS NULL)
+  UNION ALL
+  SELECT 'relationships_pickup_locationid', 'stage_green_trips', 'warn',
+    (SELECT count(*) FROM ({CHECK_ZONE_RELATIONSHIPS_SQL}) WHERE location_column = 'pickup_locationid')
+  UNION ALL
+  SELECT 'relationships_dropoff_locationid', 'stage_green_trips', 'warn',
+    (SELECT count(*) FROM ({CHECK_ZONE_RELATIONSHIPS_SQL}) WHERE location_column = 'dropoff_locationid')
+  UNION ALL
+  SELECT 'accepted_values_payment_type', 'stage_green_trips', 'warn',
+    (SELECT count(*) FROM ({CHECK_PAYMENT_TYPE_ACCEPTED_SQL}))
+  UNION ALL
+  SELECT 'not_null_revenue_monthly_total_amount', 'monthly_zone_revenue', 'error',
+    (SELECT count(*) FROM ({CHECK_MART_TOTAL_NOT_NULL_SQL}))
+)"""
