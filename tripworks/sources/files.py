@@ -30,18 +30,21 @@ def read_by_extension(spark: SparkSession, path: str, schema: str | None = None)
 
 
 def external_csv_table(spark: SparkSession, name: str, locations: Sequence[str],
-                       schema: str | None = None) -> DataFrame:
+                       schema: str | None = None, options: dict | None = None) -> DataFrame:
     """Declare ``name`` over CSV files in place, copying nothing.
 
     One location becomes a catalog table ``USING csv``; several globs become
-    a replaceable view over one multi-path scan.
+    a replaceable view over one multi-path scan.  ``options`` go to the CSV
+    reader (for example ``timestampNTZFormat``); files have a header line.
     """
+    opts = {"header": "true", **(options or {})}
     if len(locations) == 1 and schema:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        rendered = ", ".join(f"'{k}' '{v}'" for k, v in opts.items())
         spark.sql(f"CREATE TABLE {name} ({schema}) USING csv "
-                  f"OPTIONS (header 'true') LOCATION '{locations[0]}'")
+                  f"OPTIONS ({rendered}) LOCATION '{locations[0]}'")
         return spark.table(name)
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**opts)
     reader = reader.schema(schema) if schema else reader
     reader.csv(list(locations)).createOrReplaceTempView(name)
     return spark.table(name)
