@@ -85,3 +85,15 @@ def test_error_check_fails_the_run(spark):
                            Check("e", "m", "error", bad.where("revenue_monthly_total_amount is null"))])
     report = run_checks(spark, [Check("w", "m", "warn", warn)]).collect()
     assert report[0].status == "warn"
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
+    from tripworks.plans import reports
+    con = duck(sf_small)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(m.monthly_zone_revenue_job(spark, sf_small), con, m.MONTHLY_ZONE_REVENUE_SQL)
+        assert_same(reports.hourly_zone_revenue_job(spark, sf_small), con, reports.HOURLY_ZONE_REVENUE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.functions import base_id
+from tripworks.functions import base_id, month_start
+from tripworks.operators.joins import broadcast_if_small
 from tripworks.operators.filters import date_range
 from tripworks.operators.stats import approx_distinct
 from tripworks.schemas import HVFHV_DDL, columns
@@ -92,8 +93,28 @@ def trips_from_bases_in_range(trips: DataFrame, bases: Sequence[str] = DEFAULT_B
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
+def monthly_trips_by_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """For-hire trips per pickup zone name and calendar month.
+
+    Trips without a pickup zone, or with an id missing from the lookup,
+    form their own group under a NULL zone.  The lookup is broadcast after
+    a size check, and partial aggregation absorbs the large NULL group.
+    """
+    lookup = broadcast_if_small(zones.select(F.col("LocationID").alias("PULocationID"),
+                                             F.col("Zone").alias("pickup_zone")))
+    return (trips.join(lookup, "PULocationID", "left")
+                 .groupBy("pickup_zone", month_start(F.col("pickup_datetime")).alias("trip_month"))
+                 .agg(F.count(F.lit(1)).alias("trips")))
+
+
 # ------------------------------------------------------------------ jobs
 
+def fhv_monthly_trips_by_pickup_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips per pickup zone name and month."""
+    return monthly_trips_by_pickup_zone(read_table(spark, data_dir, "fhv_trips"),
+                                        read_table(spark, data_dir, "taxi_zones"))
+
+
 def hvfhv_trips_for_license_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips of licence HV0003."""
     return trips_for_license(read_table(spark, data_dir, "hvfhv_trips"))
@@ -157,3 +178,8 @@ FHV_TRIPS_BY_BASES_IN_RANGE_SQL = """
 SELECT count(*) AS trips FROM fhv_trips
 WHERE CAST(dropoff_datetime AS DATE) BETWEEN DATE '2019-01-01' AND DATE '2019-03-31'
   AND dispatching_base_num IN ('B00987', 'B02279', 'B02060')"""
+
+FHV_MONTHLY_TRIPS_BY_PICKUP_ZONE_SQL = """
+SELECT z.Zone AS pickup_zone, date_trunc('month', f.pickup_datetime) AS trip_month, count(*) AS trips
+FROM fhv_trips f LEFT JOIN taxi_zones z ON f.PULocationID = z.LocationID
+GROUP BY 1, 2"""
