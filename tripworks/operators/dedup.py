@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.operators.joins import BROADCAST_ROW_LIMIT
+from tripworks.session import ensure_checkpoint_dir
 
 
 def _default_order(df: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -48,8 +49,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] |
     repeats.  NULL keys group together, as in GROUP BY.
     """
     order = list(order) if order is not None else _default_order(df, keys)
+    ensure_checkpoint_dir(df.sparkSession)
+    # the repeated keys are computed once and kept in the shared folder:
+    # the size check and both joins read them from there
     repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-                  .where(F.col("__rows") > 1).select(*keys))
+                  .where(F.col("__rows") > 1).select(*keys)
+                  .checkpoint())
     found = repeated.limit(max_broadcast_keys + 1).count()
     if found == 0:
         return df

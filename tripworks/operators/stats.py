@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tripworks.session import ensure_checkpoint_dir
+
 
 def _long_values(df: DataFrame, columns: Sequence[str], drop_nan: bool) -> DataFrame:
     """(column_name, value double) for every non-missing cell of ``columns``."""
@@ -42,6 +44,7 @@ def upper_medians(df: DataFrame, columns: Sequence[str], buckets: int | None = N
     column_name, non_missing, upper_median (double, NULL when n is 0).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = (_long_values(df, columns, drop_nan=True)
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))

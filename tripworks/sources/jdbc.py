@@ -14,14 +14,19 @@ LOAD_BATCH = 100_000
 
 
 def load_to_database(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                     batch_size: int = LOAD_BATCH, connections: int | None = None) -> None:
+                     batch_size: int = LOAD_BATCH, connections: int | None = None,
+                     column_types: str | None = None) -> None:
     """Create or replace ``table`` from ``df``'s types, inserting in batches.
 
     No index column is written.  ``connections`` caps parallel writers
-    (Spark coalesces to that many partitions) to protect the database.
+    (Spark coalesces to that many partitions) to protect the database;
+    ``column_types`` overrides the database type of some columns
+    (for example ``"store_and_fwd_flag CHAR(1)"``).
     """
     writer = (df.write.mode("overwrite").option("batchsize", batch_size)
                 .option("truncate", "false"))
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
     if connections:
         writer = writer.option("numPartitions", connections)
     writer.jdbc(url, table, properties=properties or {})
