@@ -47,3 +47,10 @@ def test_payment_labels(spark):
     got = [r.d for r in df.select(payment_type_description(F.col("p")).alias("d")).collect()]
     assert got == ["EMPTY", "EMPTY", "Credit card", "Cash", "No charge", "Dispute", "Unknown",
                    "Voided trip", "EMPTY"]
+
+
+def test_command_line_lists_every_job():
+    from tripworks.__main__ import jobs
+    names = jobs()
+    assert "monthly_zone_revenue" in names and "upsert_users_from_stream" in names
+    assert all(callable(f) for f in names.values())
