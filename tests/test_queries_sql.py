@@ -17,6 +17,7 @@ CASES = [
     (dispatch.fhv_trip_summary_job, dispatch.FHV_TRIP_SUMMARY_SQL),
     (dispatch.fhv_trips_by_bases_in_range_job, dispatch.FHV_TRIPS_BY_BASES_IN_RANGE_SQL),
     (dispatch.fhv_monthly_trips_by_pickup_zone_job, dispatch.FHV_MONTHLY_TRIPS_BY_PICKUP_ZONE_SQL),
+    (dispatch.fhv_base_affiliation_mismatch_job, dispatch.FHV_BASE_AFFILIATION_MISMATCH_SQL),
     (warehouse.partition_yellow_trips_by_pickup_date_job, warehouse.PARTITION_YELLOW_TRIPS_BY_PICKUP_DATE_SQL),
     (warehouse.cluster_yellow_trips_by_vendor_job, warehouse.CLUSTER_YELLOW_TRIPS_BY_VENDOR_SQL),
     (warehouse.partition_fhv_trips_by_dropoff_date_job, warehouse.PARTITION_FHV_TRIPS_BY_DROPOFF_DATE_SQL),

@@ -107,8 +107,34 @@ def monthly_trips_by_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFram
                  .agg(F.count(F.lit(1)).alias("trips")))
 
 
+def normalized_base(base: F.Column) -> F.Column:
+    """A base number trimmed of spaces and upper-cased, for comparisons."""
+    return F.upper(F.trim(base))
+
+
+def affiliation_mismatches(trips: DataFrame) -> DataFrame:
+    """Per dispatching base: trips, trips without an affiliated base, and
+    trips whose affiliated base differs after trimming and upper-casing.
+
+    One grouped pass with partial aggregation; a dominant base is reduced
+    before the shuffle.
+    """
+    affiliated = F.col("Affiliated_base_number")
+    differs = affiliated.isNotNull() & (normalized_base(affiliated) != normalized_base(F.col("dispatching_base_num")))
+    return (trips.where(F.col("dispatching_base_num").isNotNull())
+                 .groupBy("dispatching_base_num")
+                 .agg(F.count(F.lit(1)).alias("trips"),
+                      F.count_if(affiliated.isNull()).alias("missing_affiliation"),
+                      F.count_if(differs).alias("mismatched_affiliation")))
+
+
 # ------------------------------------------------------------------ jobs
 
+def fhv_base_affiliation_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dispatching base, trips with a missing or different affiliated base."""
+    return affiliation_mismatches(read_table(spark, data_dir, "fhv_trips"))
+
+
 def fhv_monthly_trips_by_pickup_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trips per pickup zone name and month."""
     return monthly_trips_by_pickup_zone(read_table(spark, data_dir, "fhv_trips"),
@@ -183,3 +209,10 @@ FHV_MONTHLY_TRIPS_BY_PICKUP_ZONE_SQL = """
 SELECT z.Zone AS pickup_zone, date_trunc('month', f.pickup_datetime) AS trip_month, count(*) AS trips
 FROM fhv_trips f LEFT JOIN taxi_zones z ON f.PULocationID = z.LocationID
 GROUP BY 1, 2"""
+
+FHV_BASE_AFFILIATION_MISMATCH_SQL = """
+SELECT dispatching_base_num, count(*) AS trips,
+  count(*) FILTER (WHERE Affiliated_base_number IS NULL) AS missing_affiliation,
+  count(*) FILTER (WHERE Affiliated_base_number IS NOT NULL
+    AND upper(trim(Affiliated_base_number)) <> upper(trim(dispatching_base_num))) AS mismatched_affiliation
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL GROUP BY 1"""
