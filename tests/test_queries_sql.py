@@ -11,6 +11,7 @@ CASES = [
     (reports.monthly_location_revenue_report_job, reports.MONTHLY_LOCATION_REVENUE_REPORT_SQL),
     (reports.hourly_zone_revenue_job, reports.HOURLY_ZONE_REVENUE_SQL),
     (reports.hourly_fleet_revenue_comparison_job, reports.HOURLY_FLEET_REVENUE_COMPARISON_SQL),
+    (reports.green_trip_type_share_job, reports.GREEN_TRIP_TYPE_SHARE_SQL),
     (dispatch.hvfhv_trips_for_license_job, dispatch.HVFHV_TRIPS_FOR_LICENSE_SQL),
     (dispatch.dispatch_base_codes_job, dispatch.DISPATCH_BASE_CODES_SQL),
     (dispatch.enrich_dispatch_trips_job, dispatch.ENRICH_DISPATCH_TRIPS_SQL),

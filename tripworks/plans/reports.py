@@ -17,7 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks.functions import hour_start, month_start, ntz_literal
@@ -115,6 +115,27 @@ def attach_zone_names(aligned: DataFrame, zones: DataFrame) -> DataFrame:
         "yellow_number_records", "Borough", "Zone", "service_zone")
 
 
+#: Labels of green trip types; NULL and other codes are 'Unknown'.
+TRIP_TYPE_LABELS = {1: "Street-hail", 2: "Dispatch"}
+
+
+def trip_type_share(green: DataFrame) -> DataFrame:
+    """Green trips per pickup month and trip type, with the type's share.
+
+    Trips are counted per (month, type) first; the share divides by the
+    month total over those few aggregated rows, so the window never sees
+    trip rows.
+    """
+    label = F.lit("Unknown")
+    for code, name in reversed(list(TRIP_TYPE_LABELS.items())):
+        label = F.when(F.col("trip_type") == code, F.lit(name)).otherwise(label)
+    counted = (green.groupBy(month_start(F.col("lpep_pickup_datetime")).alias("trip_month"),
+                             label.alias("trip_type"))
+                    .agg(F.count(F.lit(1)).alias("trips")))
+    month = Window.partitionBy("trip_month")
+    return counted.withColumn("share", F.col("trips") / F.sum("trips").over(month))
+
+
 def write_single_file(df: DataFrame, path: str) -> None:
     """Write a small report as one Parquet file, replacing what was there.
 
@@ -168,6 +189,11 @@ def hourly_fleet_revenue_comparison_job(spark: SparkSession, data_dir: str) -> D
     return replace_table(named, f"{db}.hourly_revenue_named")
 
 
+def green_trip_type_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips per month by trip type, with each type's share."""
+    return trip_type_share(read_table(spark, data_dir, "green_trips"))
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line: monthly report from green and yellow Parquet inputs."""
     parser = argparse.ArgumentParser(description=main.__doc__)
@@ -242,5 +268,14 @@ SELECT j.*, z.Borough, z.Zone, z.service_zone
 FROM j JOIN taxi_zones z ON j.zones = z.LocationID"""
 
 
+GREEN_TRIP_TYPE_SHARE_SQL = """
+SELECT trip_month, trip_type, trips, trips / sum(trips) OVER (PARTITION BY trip_month) AS share
+FROM (
+  SELECT date_trunc('month', lpep_pickup_datetime) AS trip_month,
+    CASE trip_type WHEN 1 THEN 'Street-hail' WHEN 2 THEN 'Dispatch' ELSE 'Unknown' END AS trip_type,
+    count(*) AS trips
+  FROM green_trips GROUP BY 1, 2
+)"""
+
 if __name__ == "__main__":
     main()
