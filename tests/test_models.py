@@ -17,6 +17,7 @@ CASES = [
     (m.check_zone_relationships_job, m.CHECK_ZONE_RELATIONSHIPS_SQL),
     (m.check_mart_total_not_null_job, m.CHECK_MART_TOTAL_NOT_NULL_SQL),
     (m.data_quality_report_job, m.DATA_QUALITY_REPORT_SQL),
+    (m.yellow_payment_mix_by_zone_job, m.YELLOW_PAYMENT_MIX_BY_ZONE_SQL),
 ]
 
 

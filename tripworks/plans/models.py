@@ -155,6 +155,19 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
                      F.avg("trip_distance").alias("avg_monthly_trip_distance")))
 
 
+def payment_mix_by_zone(staged: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """Trips and exact total amount per pickup zone name and payment label.
+
+    Pickup ids missing from the dimension keep a NULL zone.  The dimension
+    is broadcast after a size check; the grouping is partially aggregated.
+    """
+    lookup = broadcast_if_small(zones_dim.select(F.col("locationid").alias("pickup_locationid"),
+                                                 F.col("zone").alias("pickup_zone")))
+    return (staged.join(lookup, "pickup_locationid", "left")
+                  .groupBy("pickup_zone", "payment_type_description")
+                  .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount")))
+
+
 def null_total_groups(mart: DataFrame) -> DataFrame:
     """Error check: mart groups whose monthly total amount is NULL."""
     return null_rows(mart, "revenue_monthly_total_amount").select(
@@ -234,6 +247,12 @@ def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart
 
 
+def yellow_payment_mix_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged yellow trips and revenue per pickup zone and payment label."""
+    _, yellow, zones = _raw(spark, data_dir)
+    return payment_mix_by_zone(stage_trips(yellow, "yellow"), dim_zones(zones))
+
+
 def _staged_green_table(spark: SparkSession, data_dir: str) -> DataFrame:
     db = table_database(spark)
     return replace_table(stage_green_trips_job(spark, data_dir), f"{db}.stg_green_tripdata")
@@ -451,3 +470,9 @@ FROM (
   SELECT 'not_null_revenue_monthly_total_amount', 'monthly_zone_revenue', 'error',
     (SELECT count(*) FROM ({CHECK_MART_TOTAL_NOT_NULL_SQL}))
 )"""
+
+YELLOW_PAYMENT_MIX_BY_ZONE_SQL = f"""
+SELECT z.zone AS pickup_zone, s.payment_type_description, count(*) AS trips,
+  sum(s.total_amount) AS total_amount
+FROM ({STAGE_YELLOW_TRIPS_SQL}) s LEFT JOIN ({DIM_ZONES_SQL}) z ON s.pickup_locationid = z.locationid
+GROUP BY 1, 2"""
