@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripworks.functions import ntz_literal
 from tripworks.operators.stats import upper_medians
-from tripworks.session import fresh_dir, read_table
+from tripworks.session import fresh_dir, read_table, ship_package
 
 #: Model features: pickup and dropoff location and distance.
 FEATURES = ["PULocationID", "DOLocationID", "trip_distance"]
@@ -49,6 +49,7 @@ class DistanceModel:
 def score_in_batches(df: DataFrame, model, keep: Sequence[str], features: Sequence[str] = FEATURES,
                      output: str = "predicted_duration") -> DataFrame:
     """Add ``output`` = model.predict(features) computed on pandas batches."""
+    ship_package(df.sparkSession)
     cols = list(dict.fromkeys([*keep, *features]))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*cols).schema.fields)
     schema = f"{schema}, {output} double"

@@ -109,3 +109,34 @@ def data_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str):
     """Read one input table of ``data_dir`` as a DataFrame."""
     return spark.read.parquet(data_path(data_dir, table))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (``mapInPandas``) need the package
+    there.  When it was not installed on the cluster or passed with
+    ``--py-files``, it is zipped into the shared folder and added with
+    ``addPyFile``, as a submit script would.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(shared_dir(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "tripworks.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, dirs, files in os.walk(package_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
