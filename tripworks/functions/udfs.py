@@ -1,7 +1,9 @@
 """Python forms of column rules, for callers that need a UDF.
 
 The native expressions in :mod:`tripworks.functions.trips` are the fast
-path; these Arrow-batched versions give the same answers.
+path; these Arrow-batched versions give the same answers.  Executors must
+be able to import this package: install it there, pass it with
+``--py-files``, or call :func:`tripworks.session.ship_package` first.
 """
 
 from __future__ import annotations
