@@ -54,3 +54,16 @@ def test_command_line_lists_every_job():
     names = jobs()
     assert "monthly_zone_revenue" in names and "upsert_users_from_stream" in names
     assert all(callable(f) for f in names.values())
+
+
+def test_package_is_shipped_once_from_the_shared_folder(spark):
+    import os
+    import zipfile
+
+    from tripworks.session import local_path, shared_dir, ship_package
+    ship_package(spark)
+    ship_package(spark)
+    archive = os.path.join(local_path(shared_dir(spark, "pyfiles")), "tripworks.zip")
+    names = zipfile.ZipFile(archive).namelist()
+    assert "tripworks/sources/landing.py" in names and "tripworks/plans/scoring.py" in names
+    assert not any("__pycache__" in n for n in names)
