@@ -11,6 +11,7 @@ not be shared.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -87,20 +88,6 @@ def table_database(spark: SparkSession, name: str = "tripworks") -> str:
     return name
 
 
-def is_local_path(path: str) -> bool:
-    """True for paths without a scheme or with ``file:``."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def data_path(data_dir: str, table: str) -> str:
     """Location of one input table (a Parquet file or folder) in ``data_dir``."""
     return os.path.join(data_dir, f"{table}.parquet")
@@ -119,24 +106,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (``mapInPandas``) need the package
     there.  When it was not installed on the cluster or passed with
-    ``--py-files``, it is zipped into the shared folder and added with
-    ``addPyFile``, as a submit script would.
+    ``--py-files``, it is zipped on the driver and handed to the executors
+    with ``addPyFile``, as a submit script would.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(shared_dir(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "tripworks.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, dirs, files in os.walk(package_dir):
-            dirs[:] = [d for d in dirs if d != "__pycache__"]
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="tripworks-package-")), "tripworks")
+    spark.sparkContext.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package_dir), os.path.basename(package_dir)))
     _SHIPPED.add(app)
