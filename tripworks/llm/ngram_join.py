@@ -16,10 +16,11 @@ near copy, not the size of the corpus or of a group of copies:
    probability under 1e-10).
 3. The others are read again; their n-grams are ordered by rarity.
 4. Each set is first compared with one partner, the set that heads most of
-   its short lists.  That ties a family of any size together in as many
-   comparisons as it has members.
-5. Of the short lists that still hold several components, all pairs from
-   different components are compared, so no link between them is lost.
+   its short lists.  That ties most of a family together, of whatever size,
+   in as many comparisons as it has members.
+5. Where a short list still holds several components, the sets outside the
+   largest one are searched for among all, so no link between components is
+   lost.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ from tripworks.session import ship_package
 WORDS = 5
 PERCENT = 80
 SKETCH = 48
+#: Sets that one task indexes, and searches for, at a time.
+POOL = 2000
 
 
 def shingle_sets(block: pa.RecordBatch, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -116,10 +119,13 @@ def recurring(sketches: DataFrame, percent: int = PERCENT, sketch: int = SKETCH)
 
 
 def short_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The inverted lists worth merging: ``(gram, set_key, n)``, each set under its rarest n-grams only.
+    """The inverted lists worth merging: ``(gram, set_key, alone)``, each set under its rarest n-grams only.
+
+    ``alone`` is the share of n-grams that no other set holds; it is least
+    for the text that others were copied from.
 
     ``sets`` has one row ``(set_key, n_shingles, grams)`` per distinct set.
-    N-grams that no other set holds come first in the order and need no list.
+    Those n-grams come first in the order and need no list.
     """
     grams = sets.select("set_key", F.col("n_shingles").cast("int").alias("n"), F.explode("grams").alias("gram"))
     lengths = grams.groupBy("gram").agg(F.count("*").cast("int").alias("length")).where("length > 1")
@@ -127,8 +133,8 @@ def short_lists(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     return (
         grams.join(lengths, "gram").groupBy("set_key", "n")
         .agg(F.sort_array(F.collect_list(F.struct("length", "gram"))).alias("found"))
-        .select("set_key", "n", F.explode(F.slice("found", 1, F.greatest(F.lit(0), rare))).alias("x"))
-        .select("x.gram", "set_key", "n")
+        .select("set_key", F.expr("1 - size(found) / n").alias("alone"), F.explode(F.slice("found", 1, F.greatest(F.lit(0), rare))).alias("x"))
+        .select("x.gram", "set_key", "alone")
     )
 
 
@@ -152,10 +158,85 @@ def overlapping(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> Da
     return pairs.join(left, "u").join(right, "v").select("u", "v", "a", "b").mapInArrow(run, "u bigint, v bigint")
 
 
+def t_occurrence(grams: np.ndarray, index: Index, percent: int) -> np.ndarray:
+    """The sets of ``index`` that overlap ``grams`` enough.
+
+    Divides the inverted lists of ``grams``: the short ones are merged into
+    counts, the few longest are skipped and only probed, by binary search,
+    for the sets that could still reach the overlap.
+    """
+    begin = np.searchsorted(index.grams, grams, side="left")
+    length = np.searchsorted(index.grams, grams, side="right") - begin
+    least = -(-len(grams) * percent // 100)
+    order = np.argsort(length)
+    skipped = int(least / (np.log2(length.max(initial=1) + 1) + 1))
+    short, long = order[: len(order) - skipped], grams[order[len(order) - skipped:]]
+    owners = [index.owners[a: a + n] for a, n in zip(begin[short].tolist(), length[short].tolist(), strict=True) if n]
+    merged = np.bincount(np.concatenate(owners), minlength=len(index.sets)) if owners else np.zeros(len(index.sets), dtype=np.int64)
+    found = []
+    for i in np.flatnonzero(merged >= max(1, least - skipped)).tolist():
+        other = index.sets[i]
+        at = np.minimum(np.searchsorted(other, long), len(other) - 1)
+        same = merged[i] + np.count_nonzero(other[at] == long)
+        if 100 * same >= percent * (len(grams) + len(other) - same):
+            found.append(i)
+    return np.array(found, dtype=np.int64)
+
+
+class Index:
+    """Inverted lists of a few thousand sets: ``owners`` in order of ``grams``."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+        grams = np.concatenate(sets)
+        order = np.argsort(grams, kind="stable")
+        self.grams = grams[order]
+        self.owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order]
+
+
+def search_pool(rows: pa.Table, percent: int) -> pa.Table:
+    """Links from the pool's queries to its indexed sets, one for each other component."""
+    rows = rows.combine_chunks()
+    sets = [x.values.to_numpy(zero_copy_only=False).view(np.uint64) for x in rows.column("grams")]
+    keys, roots = rows.column("set_key").to_numpy(), rows.column("root").to_numpy()
+    asked = rows.column("asked").to_numpy(zero_copy_only=False)
+    held, links = np.flatnonzero(~asked), []
+    if len(held):
+        index = Index([sets[i] for i in held])
+        for i in np.flatnonzero(asked).tolist():
+            near = held[t_occurrence(sets[i], index, percent)]
+            other = {int(roots[j]): int(keys[j]) for j in near.tolist() if roots[j] != roots[i]}
+            links += [(int(keys[i]), key) for key in other.values()]
+    return pa.table({"u": pa.array([x[0] for x in links], pa.int64()), "v": pa.array([x[1] for x in links], pa.int64())})
+
+
+def searched(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links between different components that share a short list, given ``postings(gram, set_key, root)``.
+
+    Each short list with several components belongs to the pool of its
+    largest one.  In a pool, the sets of other components are searched for
+    among all sets.  Both sides are dealt out in parts of about ``POOL``, so
+    a task holds two parts however large the pool is.
+    """
+    parts = postings.groupBy("gram", "root").count().groupBy("gram").agg(
+        F.count("*").alias("parts"), F.max_by("root", F.struct("count", "root")).alias("pool"))
+    members = written(
+        postings.join(parts.where("parts > 1").select("gram", "pool"), "gram").select("pool", "set_key", "root").distinct(), "pools")
+    sizes = members.groupBy("pool").agg(
+        F.ceil(F.count("*") / POOL).cast("int").alias("held"), F.ceil(F.count_if(F.expr("root != pool")) / POOL).cast("int").alias("asking"))
+    dealt = members.join(sizes, "pool").join(sets.select("set_key", "grams"), "set_key")
+    part = F.xxhash64("set_key")
+    held = dealt.select("pool", "set_key", "root", "grams", F.lit(False).alias("asked"),
+                        F.pmod(part, "held").cast("int").alias("i"), F.explode(F.expr("sequence(0, asking - 1)")).alias("j"))
+    asking = dealt.where("root != pool").select("pool", "set_key", "root", "grams", F.lit(True).alias("asked"),
+                                                F.explode(F.expr("sequence(0, held - 1)")).alias("i"), F.pmod(part, "asking").cast("int").alias("j"))
+    return held.union(asking).groupBy("pool", "i", "j").applyInArrow(lambda rows: search_pool(rows, percent), "u bigint, v bigint")
+
+
 def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Components ``(node, root)`` of the distinct ``sets``; sets without a partner may be absent."""
     postings = written(short_lists(sets, percent), "short-lists")
-    heads = postings.groupBy("gram").agg(F.min("set_key").alias("head"))
+    heads = postings.groupBy("gram").agg(F.min_by("set_key", F.struct("alone", "set_key")).alias("head"))
     first = (
         postings.join(heads, "gram").where("set_key != head").groupBy("set_key", "head").count()
         .groupBy("set_key").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
@@ -163,18 +244,8 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     links = written(overlapping(first, sets, percent), "first-links")
     tied = components(links)
-    postings = postings.join(tied, postings.set_key == tied.node, "left").select(
-        "gram", "set_key", "n", F.coalesce("root", "set_key").alias("root"))
-    parts = postings.groupBy("gram", "root").count().groupBy("gram").agg(
-        F.count("*").alias("parts"), F.max_by("root", F.struct("count", "root")).alias("largest"))
-    mixed = written(postings.join(parts.where("parts > 1").select("gram", "largest"), "gram"), "mixed-lists")
-    outside = mixed.where("root != largest").select("gram", "set_key", "n", "root")
-    other = mixed.select("gram", F.col("set_key").alias("v"), F.col("n").alias("m"), F.col("root").alias("other"))
-    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
-    pairs = outside.join(other, "gram").where((F.col("root") != F.col("other")) & near).select(
-        F.least("set_key", "v").alias("u"), F.greatest("set_key", "v").alias("v")).distinct()
-    more = written(overlapping(pairs, sets, percent), "more-links")
-    return components(links.union(more))
+    rooted = postings.join(tied, postings.set_key == tied.node, "left").select("gram", "set_key", F.coalesce("root", "set_key").alias("root"))
+    return components(links.union(written(searched(rooted, sets, percent), "more-links")))
 
 
 def near_copies(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
