@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.llm import decontamination, language_id, mixing, ngram_join, token_shards
+from tripworks.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    spot_signatures,
+    substring_dedup,
+    token_shards,
+    toxicity,
+    warc,
+)
 from tripworks.session import read_table
 
 
@@ -16,6 +27,37 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels by the checksum of ``doc_id``."""
+    documents = read_table(spark, data_dir, "documents")
+    apart = language_id.held_out(4, 2)
+    known = read_table(spark, data_dir, "labels").where(~apart)
+    examples = toxicity.learn(documents, toxicity.choose_examples(documents, known))
+    return toxicity.score(documents, examples).select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of fifty words that an earlier one has."""
+    kept = substring_dedup.without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot-signature fingerprints of every document and of an edited version."""
+    return spot_signatures.edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as found in WARC archives written and read back."""
+    return warc.archived_pages(read_table(spark, data_dir, "pages"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line resembles."""
+    return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them by the checksum of ``doc_id``."""
     documents = read_table(spark, data_dir, "documents")
