@@ -207,7 +207,7 @@ def write_shards(documents: DataFrame, tokenizer_file: str, folder: str, end: in
 
     ship_package(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    shards = written(rows.mapInArrow(run, "shard int, path string, n_docs bigint, n_tokens bigint"), "token-shards")
+    shards = written(rows.mapInArrow(run, "shard bigint, path string, n_docs bigint, n_tokens bigint"), "token-shards")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row a shard
     return shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
