@@ -10,10 +10,10 @@ near copy, not the size of the corpus or of a group of copies:
 
 1. Equal sets count as one from the start.
 2. Of each set about ``SKETCH`` n-grams, those with the smallest hashes, are
-   counted over the corpus.  A set of which fewer than ``SKETCH / 8`` recur
-   in another set has no partner (sets of up to that size are counted whole
-   and exactly; for larger ones an existing partner would be missed with a
-   probability under 1e-10).
+   counted over the corpus.  A set of which less than a third recurs in other
+   sets has no partner: at least four fifths of a partner's n-grams would,
+   and so few of them fall into the sketch with a probability under 1e-9.
+   Small sets are counted whole and exactly.
 3. The others are read again; their n-grams are ordered by rarity.
 4. Each set is first compared with one partner, the set that heads most of
    its short lists.  That ties most of a family together, of whatever size,
@@ -111,7 +111,7 @@ def full_sets(documents: DataFrame, words: int = WORDS) -> DataFrame:
 def recurring(sketches: DataFrame, percent: int = PERCENT, sketch: int = SKETCH) -> DataFrame:
     """One document for each distinct set that may have a partner: ``(set_key, doc_id)``."""
     exact = sketch * percent // 100  # partners of sets up to this size are in the sketches whole
-    need = F.when(F.col("n_shingles") <= exact, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(sketch // 8)
+    need = F.when(F.col("n_shingles") <= exact, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(F.ceil(F.size("grams") / 3))
     grams = sketches.select("set_key", "doc_id", need.cast("int").alias("need"), F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a < b")
     found = grams.join(shared.select("gram"), "gram").groupBy("set_key", "doc_id", "need").count().where("count >= need")
