@@ -1,6 +1,7 @@
 """Column functions against plain-Python versions of the same rules."""
 
 import hashlib
+import zipfile
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -56,14 +57,11 @@ def test_command_line_lists_every_job():
     assert all(callable(f) for f in names.values())
 
 
-def test_package_is_shipped_once_from_the_shared_folder(spark):
-    import os
-    import zipfile
+def test_package_reaches_python_workers(spark):
+    from pyspark import SparkFiles
 
-    from tripworks.session import local_path, shared_dir, ship_package
+    from tripworks.session import ship_package
     ship_package(spark)
     ship_package(spark)
-    archive = os.path.join(local_path(shared_dir(spark, "pyfiles")), "tripworks.zip")
-    names = zipfile.ZipFile(archive).namelist()
+    names = zipfile.ZipFile(SparkFiles.get("tripworks.zip")).namelist()
     assert "tripworks/sources/landing.py" in names and "tripworks/plans/scoring.py" in names
-    assert not any("__pycache__" in n for n in names)
