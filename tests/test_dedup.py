@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from tripworks.operators.dedup import first_per_key
 
 
@@ -19,8 +17,7 @@ def brute_force(rows):
     return sorted(best.values(), key=repr)
 
 
-@pytest.mark.parametrize("max_keys", [1_000_000, 0], ids=["split", "window-only"])
-def test_first_per_key_matches_brute_force(spark, max_keys):
+def test_first_per_key_matches_brute_force(spark):
     rnd = random.Random(11)
     rows = []
     for _ in range(2000):
@@ -32,7 +29,7 @@ def test_first_per_key_matches_brute_force(spark, max_keys):
     rows += rows[:300]  # exact repeats
     rows += [(2, 0, 1, 1.0)] * 700  # one hot key
     df = spark.createDataFrame(rows, "v int, m int, a int, b double").repartition(5)
-    got = sorted((tuple(r) for r in first_per_key(df, ["v", "m"], max_broadcast_keys=max_keys).collect()), key=repr)
+    got = sorted((tuple(r) for r in first_per_key(df, ["v", "m"]).collect()), key=repr)
     assert got == brute_force(rows)
 
 

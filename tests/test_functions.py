@@ -65,3 +65,19 @@ def test_package_reaches_python_workers(spark):
     ship_package(spark)
     names = zipfile.ZipFile(SparkFiles.get("tripworks.zip")).namelist()
     assert "tripworks/sources/landing.py" in names and "tripworks/plans/scoring.py" in names
+
+
+def test_keys_and_durations_do_not_depend_on_the_session_time_zone(spark):
+    from tripworks.plans.scoring import duration_minutes
+    from tripworks.sources.landing import typed_cell
+    cells = spark.createDataFrame([("2020-03-08 02:30:00", "2020-03-08 03:30:00")], "a string, b string")
+    times = cells.select(*[typed_cell(F.col(c), "timestamp_ntz").alias(c) for c in "ab"])
+    found, zone = [], spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found.append(times.select(trip_key(F.lit(1), F.col("a")), trip_key(F.lit(1), F.col("b")), duration_minutes("a", "b")).first())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1] and found[0][2] == 60
+    assert found[0][0] == hashlib.md5(b"1-2020-03-08 02:30:00.000000").hexdigest()

@@ -73,3 +73,21 @@ def test_fleet_join_reads_buckets_without_shuffle(spark, sf_small):
     plan = _plan(joined)
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     assert "Exchange" not in plan
+
+
+def test_busy_date_is_split_and_removed_rides_are_counted_once(spark, scratch, caplog):
+    import logging
+
+    from tripworks.plans.cleaning import clean_yellow_export
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    trips = spark.range(60000).selectExpr("CAST(id % 10 AS INT) AS passenger_count", "uuid() AS note",
+                                          "TIMESTAMP_NTZ'2020-01-01 00:00:00' AS tpep_pickup_datetime").repartition(8)
+    try:
+        spark.conf.set(size, "200k")
+        with caplog.at_level(logging.INFO):
+            clean_yellow_export(trips, f"{scratch}/stage", "busy_date")
+    finally:
+        spark.conf.set(size, before)
+    assert "removed 6000 zero-passenger rows of 60000; stored 54000" in caplog.text
+    assert len(glob.glob(f"{scratch}/stage/tpep_pickup_date=2020-01-01/*.parquet")) > 1

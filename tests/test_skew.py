@@ -29,7 +29,7 @@ def _skewed_trips(spark, n=30000):
 
 def test_hot_key_dedup_keeps_one_row_and_limits_before_shuffle(spark):
     trips = _skewed_trips(spark).repartition(8)
-    out = first_per_key(trips, ["VendorID", "p"], max_broadcast_keys=0)
+    out = first_per_key(trips, ["VendorID", "p"])
     assert out.count() == trips.select("VendorID", "p").distinct().count()
     plan = _plan(out)
     assert plan.count("WindowGroupLimit") >= 2

@@ -64,3 +64,13 @@ def test_approx_distinct_exact_when_small(spark, sf_small):
     fhv = read_table(spark, sf_small, "fhv_trips")
     exact = fhv.select("dispatching_base_num").where("dispatching_base_num is not null").distinct().count()
     assert approx_distinct(fhv, "dispatching_base_num").first()[0] == exact
+
+
+def test_approx_median_is_the_upper_of_two_middle_values(spark):
+    df = spark.createDataFrame([(x,) for x in (1.0, 2.0, 3.0, 4.0, None)], "a double")
+    assert [tuple(x) for x in approx_medians(df, ["a"]).collect()] == [("a", 4, 3.0)]
+
+
+def test_approx_distinct_counts_the_empty_string(spark):
+    df = spark.createDataFrame([(x,) for x in ["", None, *map(str, range(98))] * 3], "a string")
+    assert approx_distinct(df, "a").first()[0] == 99

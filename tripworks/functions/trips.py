@@ -25,8 +25,6 @@ PAYMENT_TYPE_OTHER = "EMPTY"
 #: Stand-in text for a NULL part of a trip key.
 KEY_NULL_MARKER = "_null_"
 
-#: Text form of a pickup time inside a trip key.
-KEY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def payment_type_description(code: Column) -> Column:
@@ -43,9 +41,11 @@ def trip_key(vendor: Column, pickup: Column) -> Column:
 
     A NULL part is replaced by a fixed marker, so the key is never NULL.
     """
+    time = pickup.cast("string")  # as stored, whatever the session's time zone; the fraction may be short
+    time = F.rpad(F.when(F.length(time) == 19, F.concat(time, F.lit("."))).otherwise(time), 26, "0")
     parts = [
         F.coalesce(vendor.cast("string"), F.lit(KEY_NULL_MARKER)),
-        F.coalesce(F.date_format(pickup, KEY_TIME_FORMAT), F.lit(KEY_NULL_MARKER)),
+        F.coalesce(time, F.lit(KEY_NULL_MARKER)),
     ]
     return F.md5(F.concat_ws("-", *parts))
 

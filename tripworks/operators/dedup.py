@@ -1,67 +1,26 @@
-"""Keep one row per key.
-
-Most keys are unique, so shuffling and sorting every row to find the few
-repeated ones wastes the largest shuffle of a job.  :func:`first_per_key`
-first counts rows per key over the key columns only (a narrow scan and a
-partially aggregated shuffle), then:
-
-* rows whose key occurs once pass through untouched (a broadcast anti-join
-  against the repeated keys, after a size check);
-* rows of repeated keys go through ``row_number() == 1``, which Spark plans
-  with a partial ``WindowGroupLimit`` before the shuffle, so a key that
-  holds a large share of the rows ships at most one row per map task.
-
-When the repeated keys are too many to broadcast, every row takes the
-window path.
-"""
+"""Keep one row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripworks.operators.joins import BROADCAST_ROW_LIMIT
-from tripworks.session import ensure_checkpoint_dir
-
 
-def _default_order(df: DataFrame, keys: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
-
-
-def first_by_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """``row_number() == 1`` over a window on ``keys`` ordered by ``order``."""
-    rank = "__first_per_key_rank"
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return (df.withColumn(rank, F.row_number().over(window))
-              .where(F.col(rank) == 1)
-              .drop(rank))
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None,
-                  max_broadcast_keys: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
     """One row per distinct ``keys``: the first under ``order``.
 
     The default order is every other column in declared order, ascending,
     NULLs last, which makes the survivor deterministic and collapses exact
     repeats.  NULL keys group together, as in GROUP BY.
+
+    Spark limits each key's rows before the shuffle (``WindowGroupLimit``),
+    so a key that holds a large share of the rows ships at most one row per
+    map task.
     """
-    order = list(order) if order is not None else _default_order(df, keys)
-    ensure_checkpoint_dir(df.sparkSession)
-    # the repeated keys are computed once and kept in the shared folder:
-    # the size check and both joins read them from there
-    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-                  .where(F.col("__rows") > 1).select(*keys)
-                  .checkpoint())
-    found = repeated.limit(max_broadcast_keys + 1).count()
-    if found == 0:
-        return df
-    if found > max_broadcast_keys:
-        return first_by_window(df, keys, order)
-    marks = F.broadcast(repeated.select(*[F.col(k).alias(f"__key_{k}") for k in keys]))
-    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys])
-    single = df.join(marks, match, "left_anti")
-    multiple = df.join(marks, match, "left_semi")
-    return single.unionByName(first_by_window(multiple, keys, order))
+    order = list(order) if order is not None else [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+    rank = "__first_per_key_rank"
+    return (df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+              .where(F.col(rank) == 1)
+              .drop(rank))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.operators.joins import broadcast_if_small
 
 
 class DataQualityError(RuntimeError):
@@ -48,7 +47,7 @@ def orphan_references(child: DataFrame, key: str, fk_columns: Sequence[str],
     long = (child.select(key, *fk_columns)
                  .unpivot(key, list(fk_columns), "location_column", "location_id")
                  .where(F.col("location_id").isNotNull()))
-    parents = broadcast_if_small(parent.select(F.col(parent_key).alias("location_id")).distinct())
+    parents = parent.select(F.col(parent_key).alias("location_id")).distinct()
     return long.join(parents, "location_id", "left_anti").select(
         key, "location_column", F.col("location_id").cast("bigint").alias("location_id"))
 

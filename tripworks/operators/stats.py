@@ -111,11 +111,13 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000)
 
     One pass with a bounded-memory quantile sketch per column; the median
     is a value of the column whose rank is within n/accuracy of the middle.
+    The sketch takes the lower of two middle values, so it gets the values
+    negated to give the upper one.
     """
     aggs = []
     for c in columns:
         aggs.append(F.count(c).alias(f"n_{c}"))
-        aggs.append(F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"m_{c}"))
+        aggs.append((-F.percentile_approx(-F.col(c).cast("double"), 0.5, accuracy)).alias(f"m_{c}"))
     one = df.agg(*aggs)
     cells = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("non_null"),
@@ -147,16 +149,12 @@ def task_partition_sizes(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition")).count()
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01,
-                    exact_below: int = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, column: str) -> DataFrame:
     """One-row frame with the estimated number of distinct non-NULL values.
 
-    A HyperLogLog++ sketch estimates the count in one pass with bounded
-    memory.  Small cardinalities are where a sketch's absolute error shows,
-    and there the exact count is cheap, so it replaces the estimate below
-    ``exact_below``.
+    A theta sketch counts in one pass with bounded memory; it is exact until
+    it holds 65,536 values.  The prefix keeps the empty string, which a
+    sketch would ignore.
     """
-    est = df.agg(F.approx_count_distinct(column, rsd)).first()[0]
-    if est < exact_below:
-        return df.agg(F.count_distinct(column).alias("approx_distinct"))
-    return df.sparkSession.createDataFrame([(int(est),)], "approx_distinct bigint")
+    value = F.concat(F.lit("x"), F.col(column).cast("string"))
+    return df.agg(F.theta_sketch_estimate(F.theta_sketch_agg(value, 16)).alias("approx_distinct"))

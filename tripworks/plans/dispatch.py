@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.functions import base_id, month_start
-from tripworks.operators.joins import broadcast_if_small
 from tripworks.operators.filters import date_range
 from tripworks.operators.stats import approx_distinct
 from tripworks.schemas import HVFHV_DDL, columns
@@ -100,8 +99,8 @@ def monthly_trips_by_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFram
     form their own group under a NULL zone.  The lookup is broadcast after
     a size check, and partial aggregation absorbs the large NULL group.
     """
-    lookup = broadcast_if_small(zones.select(F.col("LocationID").alias("PULocationID"),
-                                             F.col("Zone").alias("pickup_zone")))
+    lookup = zones.select(F.col("LocationID").alias("PULocationID"),
+                                             F.col("Zone").alias("pickup_zone"))
     return (trips.join(lookup, "PULocationID", "left")
                  .groupBy("pickup_zone", month_start(F.col("pickup_datetime")).alias("trip_month"))
                  .agg(F.count(F.lit(1)).alias("trips")))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tripworks.functions import month_start, payment_type_description, trip_key
 from tripworks.operators.dedup import first_per_key
-from tripworks.operators.joins import broadcast_if_small
 from tripworks.operators.quality import (
     Check,
     DataQualityError,
@@ -112,8 +111,7 @@ def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, zones_dim: Dat
     """
     trips = (staged_green.withColumn("service_type", F.lit("Green"))
              .unionByName(staged_yellow.withColumn("service_type", F.lit("Yellow"))))
-    usable = broadcast_if_small(zones_dim.where(F.col("borough") != "Unknown")
-                                .select("locationid", "borough", "zone"))
+    usable = zones_dim.where(F.col("borough") != "Unknown").select("locationid", "borough", "zone")
     pu = usable.select(F.col("locationid").alias("pickup_locationid"),
                        F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
     do = usable.select(F.col("locationid").alias("dropoff_locationid"),
@@ -161,8 +159,8 @@ def payment_mix_by_zone(staged: DataFrame, zones_dim: DataFrame) -> DataFrame:
     Pickup ids missing from the dimension keep a NULL zone.  The dimension
     is broadcast after a size check; the grouping is partially aggregated.
     """
-    lookup = broadcast_if_small(zones_dim.select(F.col("locationid").alias("pickup_locationid"),
-                                                 F.col("zone").alias("pickup_zone")))
+    lookup = zones_dim.select(F.col("locationid").alias("pickup_locationid"),
+                                                 F.col("zone").alias("pickup_zone"))
     return (staged.join(lookup, "pickup_locationid", "left")
                   .groupBy("pickup_zone", "payment_type_description")
                   .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount")))

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tripworks.functions import hour_start, month_start, ntz_literal
 from tripworks.operators.columns import common_columns, rename_strict
-from tripworks.operators.joins import broadcast_if_small
 from tripworks.session import build_session, fresh_dir, read_table, table_database
 from tripworks.sinks.tables import replace_table
 
@@ -108,8 +107,8 @@ def align_fleets(green_hourly: DataFrame, yellow_hourly: DataFrame) -> DataFrame
 
 def attach_zone_names(aligned: DataFrame, zones: DataFrame) -> DataFrame:
     """Keep pairs whose location id is in the lookup and add its names."""
-    lookup = broadcast_if_small(zones.select(F.col("LocationID").alias("zones"),
-                                             "Borough", "Zone", "service_zone"))
+    lookup = zones.select(F.col("LocationID").alias("zones"),
+                                             "Borough", "Zone", "service_zone")
     return aligned.join(lookup, "zones", "inner").select(
         "hour", "zones", "green_amount", "green_number_records", "yellow_amount",
         "yellow_number_records", "Borough", "Zone", "service_zone")

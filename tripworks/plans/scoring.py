@@ -64,8 +64,8 @@ def score_in_batches(df: DataFrame, model, keep: Sequence[str], features: Sequen
 
 def duration_minutes(pickup: str, dropoff: str) -> F.Column:
     """Minutes from pickup to dropoff (fractional)."""
-    return (F.unix_micros(F.col(dropoff).cast("timestamp")) -
-            F.unix_micros(F.col(pickup).cast("timestamp"))) / 60_000_000.0
+    seconds = (F.col(dropoff).cast("timestamp_ntz") - F.col(pickup).cast("timestamp_ntz")).cast("interval second")
+    return seconds.cast("decimal(18,6)").cast("double") / 60
 
 
 def eligible_trips(trips: DataFrame, pickup: str = "tpep_pickup_datetime",

@@ -23,10 +23,9 @@ def write_run_dated(df: DataFrame, root: str, run_date: dt.date,
 
 
 def write_partitioned_by_date(df: DataFrame, path: str, date_column: str) -> None:
-    """Parquet with one folder per date; rows are range-partitioned on the
-    date first so every task writes few files and a busy date is split."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, date_column).write.mode("overwrite")
+    """Parquet with one folder per date; rows are gathered by date first, so
+    tasks write few files, and a busy date is split over several tasks."""
+    (df.hint("rebalance", date_column).write.mode("overwrite")
        .partitionBy(date_column).parquet(path))
 
 

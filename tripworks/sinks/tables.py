@@ -14,25 +14,22 @@ from pyspark.sql import functions as F
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
                   cluster_by: Sequence[str] = (), fmt: str = "parquet",
-                  num_partitions: int | None = None,
                   bucket_by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
     """Create or replace table ``name`` from ``df`` and return it read back.
 
     ``partition_by`` gives one storage folder per value.  ``cluster_by``
     stores rows sorted by those columns inside each partition, so Parquet
     min/max statistics let filters on them skip row groups.  Rows are
-    range-partitioned on the partition and cluster columns before writing:
-    a hot partition value is split over several tasks instead of landing
-    in one, and every task writes few files.  ``bucket_by`` hash-buckets
+    gathered by these columns before writing, in partitions of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``: small values share
+    a task and a busy one is split over several.  ``bucket_by`` hash-buckets
     the table so joins and aggregations on those columns against another
     table with the same buckets need no shuffle.
     """
     layout = [*partition_by, *cluster_by]
     out = df
     if layout:
-        n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *[F.col(c) for c in layout])
-        out = out.sortWithinPartitions(*layout)
+        out = out.hint("rebalance", *layout).sortWithinPartitions(*layout)
     writer = out.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
