@@ -28,7 +28,9 @@ from tripworks.session import ship_package
 PERCENT = 80
 #: Lines with fewer distinct words are only compared as wholes.
 LEAST_WORDS = 5
-SLOTS = 1 << 16
+SLOT_BITS = 18
+SLOTS = 1 << SLOT_BITS
+REST = np.uint64(64 - SLOT_BITS)
 
 
 def lines_of(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -48,7 +50,7 @@ def word_slots(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             for block in text_blocks(batch):
                 words = Words(LOWER[(raw := text_bytes(block.column("text")))[0]], raw[1])
-                counts += np.bincount((words.hashes >> np.uint64(48)).astype(np.int64), minlength=SLOTS)
+                counts += np.bincount((words.hashes >> REST).astype(np.int64), minlength=SLOTS)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], ["slot", "n"])
 
@@ -65,8 +67,8 @@ def line_words(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray
     sorted words are in order of rarity and stay one to one.
     """
     row = words.rows()
-    slot, rest = (words.hashes >> np.uint64(48)).astype(np.int64), words.hashes & np.uint64((1 << 48) - 1)
-    ranked = (rarity[slot] << np.uint64(48)) | rest
+    slot, rest = (words.hashes >> REST).astype(np.int64), words.hashes & ((np.uint64(1) << REST) - np.uint64(1))
+    ranked = (rarity[slot] << REST) | rest
     order = np.lexsort((ranked, row))
     row, ranked = row[order], ranked[order]
     new = np.ones(len(row), dtype=bool)
