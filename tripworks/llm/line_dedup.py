@@ -1,16 +1,21 @@
 """Removal of lines that an earlier line resembles: an exact set-similarity join.
 
-A line is the set of its words.  Words are ordered by rarity; two similar
-lines share one of the first few words of each in that order (the prefix).
-Lines that meet in such a word are compared if their sizes and the places of
-the word still allow the similarity, and verified by Jaccard.
+A line is the set of its words, ordered by rarity.  Two similar lines have
+most words in common, so some words that are neighbours in one order are
+neighbours in the other, and one such pair is among the first few of each (the
+prefix).  Lines that meet in a pair are compared if their sizes and the places
+of the pair still allow the similarity, and verified by Jaccard.
+
+Pairs take a longer prefix than single words would, but hardly any two
+unrelated lines meet in one: what follows the first look at the pairs grows
+with the number of similar lines only.
 
 * Equal lines count once, with their first place in the collection.
 * Rarity comes from a table of fixed size: words are counted by hash slot over
   all lines.  Any order that all lines share gives exact results; this one
   puts the words that crowd a collection last.
 * A line can only be removed by an earlier one.  Of the lines that meet in a
-  word, each is first compared with the earliest; most copies end there.
+  pair, each is first compared with the earliest; most copies end there.
   Those that are left are compared with all earlier lines they meet.
 """
 
@@ -21,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.llm.blocks import LOWER, Words, lists, mixed, signed, text_blocks, text_bytes
+from tripworks.llm.blocks import BASE, LOWER, Words, lists, mixed, signed, text_blocks, text_bytes
 from tripworks.llm.storage import written
 from tripworks.session import ship_package
 
@@ -79,7 +84,12 @@ def line_words(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """Every line with words: its place, the key and size of its set, and the prefix a similar line must meet."""
+    """Every line with words: its place, the key and size of its set, and the prefix a similar line must meet.
+
+    Of the c words that lines of n and m words share, c - 1 follow one another;
+    each of the n - c and m - c others parts two of them at most.  So 3c - n - m - 1
+    pairs are common, which is (2 * percent - 100) percent of n, less one, or more.
+    """
     def run(batches):
         for batch in batches:
             for block in text_blocks(batch):
@@ -89,9 +99,10 @@ def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int) -> Dat
                 sums = np.zeros(len(ranked) + 1, dtype=np.uint64)
                 np.cumsum(mixed(ranked), out=sums[1:])
                 keys = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64))
-                kept = np.where(size >= LEAST_WORDS, size - -(-size * percent // 100) + 1, 0)
+                kept = np.where(size >= LEAST_WORDS, size - -(-size * (2 * percent - 100) // 100) + 1, 0)
+                pairs = mixed(mixed(ranked[:-1]) * BASE + ranked[1:])
                 upto = np.concatenate([[0], np.cumsum(kept)])
-                flat = ranked[np.repeat(bounds[:-1] - upto[:-1], kept) + np.arange(upto[-1])]
+                flat = pairs[np.repeat(bounds[:-1] - upto[:-1], kept) + np.arange(upto[-1])]
                 yield pa.RecordBatch.from_arrays([
                     block.column("doc_id").take(pa.array(document[full])), pa.array(number[full].astype(np.int32)), pa.array(signed(keys)),
                     pa.array(size.astype(np.int32)), lists(signed(flat), upto)], ["doc_id", "line", "key", "n", "prefix"])
@@ -133,30 +144,33 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     with those of any earlier line reaches ``percent``; lines with fewer than
     LEAST_WORDS distinct words only if the words are the same, and lines
     without words never.  NULL texts have no lines; rows without an id come
-    first.
+    first.  ``percent`` must be over 60, or short lines need not share a pair.
     """
+    if not 60 < percent <= 100:
+        raise ValueError(f"percent must be over 60 and at most 100, not {percent}")
     ship_package(documents.sparkSession)
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     rarity = np.argsort(np.argsort(word_slots(rows), kind="stable")).astype(np.uint64)
     lines = written(line_prefixes(rows, rarity, percent), "lines")
-    words = lines.select("key", F.posexplode("prefix").alias("i", "word"), "n")
-    met = words.groupBy("word").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("word")
-    met = written(words.join(met, "word").distinct(), "met")
     place = F.struct("doc_id", "line")
     first = written(lines.groupBy("key").agg(F.min(place).alias("place"), F.count("*").alias("n")), "line-places")
-    lists_ = written(met.join(first.select("key", "place"), "key"), "word-lists")
+    distinct = lines.where(F.size("prefix") > 0).groupBy("key").agg(F.min(F.struct("n", "prefix")).alias("x"))
+    pairs = distinct.select("key", "x.n", F.posexplode("x.prefix").alias("i", "pair"))
+    shared = pairs.groupBy("pair").count().where("count > 1")
+    met = written(pairs.join(shared, "pair", "left_semi"), "met")
+    lists_ = written(met.join(first.select("key", "place"), "key"), "pair-lists")
     asked = lists_.select("key", "place").distinct().select("place.doc_id", F.struct("place.line", "key").alias("x"))
     asked = written(asked.groupBy("doc_id").agg(F.collect_list("x").alias("lines")), "asked-lines")
     sets = written(listed_words(rows.join(asked, "doc_id"), rarity), "line-words")
 
     def possible(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        other = earlier.select("word", F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("place").alias("before"))
+        other = earlier.select("pair", F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("place").alias("before"))
         longest = F.least("i", "j") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))  # of the common words
-        return later.join(other, "word").where(
+        return later.join(other, "pair").where(
             (F.col("before") < F.col("place")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
             & (100 * longest >= percent * (F.col("n") + F.col("m") - longest))).select("key", "other").distinct()
 
-    heads = lists_.groupBy("word").agg(F.min_by(F.struct("key", "n", "i", "place"), "place").alias("x")).select("word", "x.*")
+    heads = lists_.groupBy("pair").agg(F.min_by(F.struct("key", "n", "i", "place"), "place").alias("x")).select("pair", "x.*")
     gone = written(verified(possible(lists_, heads), sets, percent), "like-first")
     left = lists_.join(gone, "key", "left_anti")
     gone = gone.union(verified(possible(left, lists_), sets, percent)).withColumn("gone", F.lit(True))
