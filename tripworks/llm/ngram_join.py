@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from tripworks.llm.blocks import LOWER, Spans, Words, lists, signed, text_blocks, text_bytes
 from tripworks.llm.components import components
+from tripworks.llm.sieve import sifted
 from tripworks.llm.storage import written
 from tripworks.session import ship_package
 
@@ -262,7 +263,8 @@ def near_copies(documents: DataFrame, words: int = WORDS, percent: int = PERCENT
     """
     sketches = written(sketched(documents, words), "sketches")
     chosen = written(recurring(sketches, percent), "recurring")
-    again = documents.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id")
+    ids = chosen.select("doc_id").distinct()
+    again = sifted(documents.select("doc_id", "text"), ids).join(ids, "doc_id")
     sets = written(
         full_sets(again, words).join(chosen.select("set_key", "doc_id"), ["set_key", "doc_id"])
         .dropDuplicates(["set_key"]).select("set_key", "n_shingles", "grams"), "sets")
