@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.blocks import BASE, LOWER, Words, lists, mixed, signed, text_blocks, text_bytes
+from tripworks.llm.sieve import sifted
 from tripworks.llm.storage import written
 from tripworks.session import ship_package
 
@@ -161,7 +162,7 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     lists_ = written(met.join(first.select("key", "place"), "key"), "pair-lists")
     asked = lists_.select("key", "place").distinct().select("place.doc_id", F.struct("place.line", "key").alias("x"))
     asked = written(asked.groupBy("doc_id").agg(F.collect_list("x").alias("lines")), "asked-lines")
-    sets = written(listed_words(rows.join(asked, "doc_id"), rarity), "line-words")
+    sets = written(listed_words(sifted(rows, asked).join(asked, "doc_id"), rarity), "line-words")
 
     def possible(later: DataFrame, earlier: DataFrame) -> DataFrame:
         other = earlier.select("pair", F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("place").alias("before"))
