@@ -18,6 +18,7 @@ CASES = [
     (m.check_mart_total_not_null_job, m.CHECK_MART_TOTAL_NOT_NULL_SQL),
     (m.data_quality_report_job, m.DATA_QUALITY_REPORT_SQL),
     (m.yellow_payment_mix_by_zone_job, m.YELLOW_PAYMENT_MIX_BY_ZONE_SQL),
+    (m.zone_pair_trip_counts_job, m.ZONE_PAIR_TRIP_COUNTS_SQL),
 ]
 
 

@@ -106,8 +106,8 @@ def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, zones_dim: Dat
     """Both fleets stacked and tagged, limited to trips between known zones.
 
     A zone is usable when its borough is not 'Unknown' (NULL boroughs drop
-    out too).  The dimension is a lookup of a few hundred rows; it is
-    broadcast after a size check, so the trips are never shuffled here.
+    out too).  The dimension is a lookup of a few hundred rows, which Spark
+    broadcasts, so the trips are not shuffled here.
     """
     trips = (staged_green.withColumn("service_type", F.lit("Green"))
              .unionByName(staged_yellow.withColumn("service_type", F.lit("Yellow"))))
@@ -156,8 +156,7 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
 def payment_mix_by_zone(staged: DataFrame, zones_dim: DataFrame) -> DataFrame:
     """Trips and exact total amount per pickup zone name and payment label.
 
-    Pickup ids missing from the dimension keep a NULL zone.  The dimension
-    is broadcast after a size check; the grouping is partially aggregated.
+    Pickup ids missing from the dimension keep a NULL zone.
     """
     lookup = zones_dim.select(F.col("locationid").alias("pickup_locationid"),
                                                  F.col("zone").alias("pickup_zone"))
@@ -166,6 +165,13 @@ def payment_mix_by_zone(staged: DataFrame, zones_dim: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("total_amount")))
 
 
+def zone_pair_trips(fact: DataFrame) -> DataFrame:
+    """Trips per pickup zone id, dropoff zone id and month: the demand for each route."""
+    return (fact.groupBy("pickup_locationid", "pickup_zone", "dropoff_locationid", "dropoff_zone",
+                         month_start(F.col("pickup_datetime")).alias("month"))
+                .agg(F.count(F.lit(1)).alias("trips")))
+
+
 def null_total_groups(mart: DataFrame) -> DataFrame:
     """Error check: mart groups whose monthly total amount is NULL."""
     return null_rows(mart, "revenue_monthly_total_amount").select(
@@ -234,15 +240,21 @@ def build_fact_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: raw trips and zones to the monthly zone revenue mart.
 
-    Stores the dimension, the fact and the mart as tables and fails when
-    any monthly total is NULL.
+    Stores the dimension, the fact and the mart as tables.  The mart is built
+    beside the published one and replaces it only if no monthly total is NULL.
     """
     fact = build_fact_trips_job(spark, data_dir)
     db = table_database(spark)
-    mart = replace_table(monthly_zone_revenue(fact), f"{db}.dm_monthly_zone_revenue")
+    mart = replace_table(monthly_zone_revenue(fact), f"{db}.dm_monthly_zone_revenue_unchecked")
     if null_total_groups(mart).limit(1).count() > 0:
         raise DataQualityError("monthly revenue mart has NULL totals")
-    return mart
+    return replace_table(mart, f"{db}.dm_monthly_zone_revenue")
+
+
+def zone_pair_trip_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of both fleets per route (pickup and dropoff zone) and month."""
+    green, yellow, zones = _raw(spark, data_dir)
+    return zone_pair_trips(fact_trips(stage_trips(green, "green"), stage_trips(yellow, "yellow"), dim_zones(zones)))
 
 
 def yellow_payment_mix_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,3 +486,8 @@ SELECT z.zone AS pickup_zone, s.payment_type_description, count(*) AS trips,
   sum(s.total_amount) AS total_amount
 FROM ({STAGE_YELLOW_TRIPS_SQL}) s LEFT JOIN ({DIM_ZONES_SQL}) z ON s.pickup_locationid = z.locationid
 GROUP BY 1, 2"""
+
+ZONE_PAIR_TRIP_COUNTS_SQL = f"""
+SELECT pickup_locationid, pickup_zone, dropoff_locationid, dropoff_zone,
+  date_trunc('month', pickup_datetime) AS month, count(*) AS trips
+FROM ({FACT_TRIPS_SQL}) GROUP BY ALL"""
