@@ -250,3 +250,23 @@ def test_leaks_and_paraphrases_are_found_and_clean_texts_stay(spark):
     kept = {x.doc_id for x in decontamination.without_leaks(frame, benchmark).collect()}
     assert kept == {x[0] for x in docs} - {x[0] for x in want}
     assert decontamination.find_leaks(frame, benchmark.limit(0)).count() == 0
+
+
+def test_leaks_of_repeated_items_are_found(spark):
+    rng = random.Random(4)
+    texts = [" ".join(words_of(rng, 40, 2000)) + "." for _ in range(20)]
+    items = list(enumerate(texts + texts[:1] * 5))
+    docs = [(i, " ".join(words_of(rng, 60, 2000) + (texts[i].split() if i < 2 else []) + words_of(rng, 60, 2000))) for i in range(40)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    found = {(x.doc_id, x.item_id) for x in decontamination.find_leaks(frame, spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    assert found == {(0, 0), (1, 1), *((0, i) for i in range(20, 25))}
+
+
+def test_leaks_of_items_that_share_all_their_words_are_found(spark):
+    rng = random.Random(6)
+    words = words_of(rng, 45)
+    items = [(i, " ".join(rng.sample(words, 45))) for i in range(12)]
+    docs = [(i, " ".join(words_of(rng, 60) + (items[i][1].split() if i < 12 else []) + words_of(rng, 60))) for i in range(40)]
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    found = {(x.doc_id, x.item_id) for x in decontamination.find_leaks(frame, spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    assert found == {(i, i) for i in range(12)}

@@ -2,7 +2,7 @@
 
 Benchmark items are cut into passages, and so is every document.  Both are
 TF-IDF vectors over the words of the items, with word counts taken over all
-documents.  A randomised singular value decomposition of the passages gives
+documents; words that many items share weigh less.  A randomised singular value decomposition of the passages gives
 a latent space; passages near an item there are candidates.  A candidate
 counts as a leak if the longest common subsequence of words with the item is
 long enough, and for a loose match if it holds the item's answer as well:
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.llm.blocks import LOWER, NOT_LETTERS, Words, mixed, text_blocks, text_bytes
+from tripworks.llm.blocks import LOWER, NOT_LETTERS, Words, mixed, signed, text_blocks, text_bytes
 from tripworks.llm.storage import written
 from tripworks.session import ship_package
 
@@ -36,7 +36,7 @@ RANK = 64
 NEAR = 0.5
 CLOSE = 0.8
 LOOSE = 0.6
-#: Words in more than this share of the items say nothing about one of them.
+#: Words in more than this share of the distinct items say little about one of them and weigh less.
 COMMON = 0.05
 
 
@@ -49,9 +49,10 @@ def words_of(texts: pa.Array) -> Words:
 
 @dataclass
 class Terms:
-    """The benchmark's telling words, and quick lookup of them."""
+    """The words of a block of items, and quick lookup of them."""
 
     hashes: np.ndarray  # sorted
+    shares: np.ndarray  # of a full weight: under 1 for words that many items have
 
     def __post_init__(self):
         self.likely = np.zeros(1 << 16, dtype=bool)
@@ -113,15 +114,15 @@ class Benchmark:
     least: float = 0.0
 
     @classmethod
-    def of(cls, rows: list) -> Benchmark:
+    def of(cls, rows: list, common: dict[int, float]) -> Benchmark:
         texts = [row["text"] or "" for row in rows]
         found = words_of(pa.array(texts, pa.string()))
         words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
         last = words_of(pa.array([re.split(r"(?<=[.?!])\s+", text.strip())[-1] for text in texts], pa.string()))
         answers = [last.hashes[a:b] for a, b in zip(last.first[:-1], last.first[1:], strict=True)]
-        kinds, counts = np.unique(np.concatenate([np.unique(x) for x in words]), return_counts=True)
-        telling = kinds[counts <= max(2, COMMON * len(rows))]
-        return cls([row["item_id"] for row in rows], words, answers, Terms(telling),
+        kinds = np.unique(found.hashes)
+        shares = np.array([common.get(x, 1.0) for x in kinds.tolist()], dtype=np.float32)
+        return cls([row["item_id"] for row in rows], words, answers, Terms(kinds, shares),
                    [np.unique(x, return_counts=True) for x in words])
 
     def fit(self, counts: np.ndarray, product: np.ndarray, passages: int) -> None:
@@ -133,7 +134,7 @@ class Benchmark:
         was summed up.  The items' own passages join with equal total weight,
         which keeps words alive that the collection has only rarely.
         """
-        self.weights = np.log((1 + passages) / (1 + counts)).astype(np.float32)
+        self.weights = np.log1p(passages / (1 + counts)).astype(np.float32) * self.terms.shares
         rows, owners = [], []
         for i, words in enumerate(self.words):
             for begin in range(0, max(1, len(words) - STEP + 1), LENGTH):
@@ -209,7 +210,7 @@ def answered(answer: np.ndarray, near: np.ndarray) -> bool:
 def counted(documents: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarray, int]:
     """Word counts over passages, the passages' product with the test matrix, and their number."""
     ship_package(documents.sparkSession)
-    random = test_matrix(terms.hashes)
+    random = test_matrix(terms.hashes) * terms.shares[:, None]
 
     def run(batches):
         counts = np.zeros(len(terms.hashes), dtype=np.int64)
@@ -241,14 +242,36 @@ def counted(documents: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarray,
     return counts, product, int(total.n[total.term < 0].sum())
 
 
+def common_words(benchmark: DataFrame) -> dict[int, float]:
+    """The words that many distinct items have, by hash, with the share of a full weight that is left to them.
+
+    Repeated items count once.  However large the benchmark, at most
+    1 / COMMON times as many words are common as an item has on average.
+    """
+    def run(batches):
+        for batch in batches:
+            for block in text_blocks(batch):
+                words = words_of(block.column("text"))
+                rows = np.unique(np.rec.fromarrays([words.rows(), words.hashes], names="row,word"))
+                kinds, counts = np.unique(rows.word, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(signed(kinds)), pa.array(counts.astype(np.int64))], ["word", "n"])
+
+    ship_package(benchmark.sparkSession)
+    texts = benchmark.select("text").where("text IS NOT NULL").distinct()
+    total = texts.count()
+    most = max(2, COMMON * total)
+    found = texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > most)
+    return {x["word"] % (1 << 64): float(np.log1p(total / x["n"]) / np.log1p(total / most)) for x in found.collect()}
+
+
 def benchmark_blocks(documents: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
     """The items of ``benchmark(item_id, text)`` in fitted blocks of at most ITEMS."""
     items = benchmark.select("item_id", "text").where("text IS NOT NULL").orderBy("item_id", "text")
-    rows, waiting = items.toLocalIterator(), True
+    common, rows, waiting = common_words(benchmark), items.toLocalIterator(), True
     while waiting:
         chunk = [row for _, row in zip(range(ITEMS), rows)]
         waiting = len(chunk) == ITEMS
-        block = Benchmark.of(chunk) if chunk else None
+        block = Benchmark.of(chunk, common) if chunk else None
         if block and len(block.terms.hashes):
             block.fit(*counted(documents, block.terms))
             yield block
