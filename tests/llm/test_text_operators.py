@@ -119,7 +119,7 @@ def test_resembling_lines_match_brute_force(spark):
     for i, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
             a = set(WORD.findall(lower(line)))
-            similar = lambda b: a == b or min(len(a), len(b)) >= 5 and 100 * len(a & b) >= 80 * len(a | b)
+            similar = lambda b: 100 * len(a & b) >= 80 * len(a | b)
             if a and any(similar(b) for b in found):
                 want.add((i, number))
             found += [a] if a else []
@@ -130,6 +130,15 @@ def test_resembling_lines_match_brute_force(spark):
         assert kept[i] == (None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in want))
 
 
+@pytest.mark.parametrize("percent", [67, 80])
+def test_short_resembling_lines_match_brute_force(spark, percent):
+    rng = random.Random(percent)
+    lines = [set(rng.sample("abcdefghijklmnop", rng.randrange(1, 8))) for _ in range(150)] + [set("qrst"), set("qrstu")]
+    want = {(i, 0) for i, a in enumerate(lines) if any(100 * len(a & b) >= percent * len(a | b) for b in lines[:i])}
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    assert (151, 0) in want and {tuple(x) for x in line_dedup.resembling_lines(frame, percent).collect()} == want
+
+
 def test_token_shards_hold_the_ids_of_whole_texts(spark, documents):
     from tokenizers import Tokenizer
 

@@ -32,8 +32,6 @@ from tripworks.llm.storage import written
 from tripworks.session import ship_package
 
 PERCENT = 80
-#: Lines with fewer distinct words are only compared as wholes.
-LEAST_WORDS = 5
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 REST = np.uint64(64 - SLOT_BITS)
@@ -90,6 +88,8 @@ def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int) -> Dat
     Of the c words that lines of n and m words share, c - 1 follow one another;
     each of the n - c and m - c others parts two of them at most.  So 3c - n - m - 1
     pairs are common, which is (2 * percent - 100) percent of n, less one, or more.
+    The nearest other set of n words has one word more; where even that is too
+    far, only equal sets match and the prefix is empty.
     """
     def run(batches):
         for batch in batches:
@@ -100,7 +100,8 @@ def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int) -> Dat
                 sums = np.zeros(len(ranked) + 1, dtype=np.uint64)
                 np.cumsum(mixed(ranked), out=sums[1:])
                 keys = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64))
-                kept = np.where(size >= LEAST_WORDS, size - -(-size * (2 * percent - 100) // 100) + 1, 0)
+                kept = np.minimum(size - 1, size - -(-size * (2 * percent - 100) // 100) + 1)
+                kept[(size < 3) | (100 * size < percent * (size + 1))] = 0
                 pairs = mixed(mixed(ranked[:-1]) * BASE + ranked[1:])
                 upto = np.concatenate([[0], np.cumsum(kept)])
                 flat = pairs[np.repeat(bounds[:-1] - upto[:-1], kept) + np.arange(upto[-1])]
@@ -142,10 +143,10 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     Lines are ordered by ``doc_id`` and their number in the text, from 0; they
     end at line feeds.  Words are runs of anything but ASCII white space, A-Z
     lower-cased.  A line goes if the Jaccard similarity of its distinct words
-    with those of any earlier line reaches ``percent``; lines with fewer than
-    LEAST_WORDS distinct words only if the words are the same, and lines
-    without words never.  NULL texts have no lines; rows without an id come
-    first.  ``percent`` must be over 60, or short lines need not share a pair.
+    with those of any earlier line reaches ``percent``; lines without words
+    never do.  NULL texts have no lines; rows without an id come first.
+    ``percent`` must be over 60, or short lines need not share a pair; up to
+    66, lines of one or two distinct words only match equal ones.
     """
     if not 60 < percent <= 100:
         raise ValueError(f"percent must be over 60 and at most 100, not {percent}")
