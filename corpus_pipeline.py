@@ -17,9 +17,11 @@ from tripworks.session import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter; the others get the language they are written in."""
+    """Drop documents without any letter; the others get the language they are written in, or keep theirs if none is found."""
     found = language_id.identify(docs, language_id.learn(docs))
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    known = F.col("lang_pred") != language_id.UNKNOWN
+    kept = found.where(known | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.when(known, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
