@@ -25,10 +25,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id; documents without words stay."""
-    groups = ngram_join.near_copies(docs)
-    others = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(written(others, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, keep one row with the smallest id; documents without words stay.
+
+    Rows are told apart by a hash of id and text, so ids may repeat or be
+    NULL; a row without an id is kept only if its whole group has none.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = ngram_join.near_copies(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    rows = written(rows.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "near-copies")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = rows.groupBy("component_id").agg(F.min(order).alias("x")).select("x.row_key", F.lit(True).alias("first"))
+    others = written(rows.join(first, "row_key", "left").where("first IS NULL OR copies > 1").select("row_key", "first"), "other-copies")
+    single = keyed.join(others, "row_key", "left_anti")
+    repeated = keyed.join(others.where("first"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.select(docs.columns).union(repeated.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,3 +10,14 @@ DOCS = "doc_id bigint, text string, lang string"
 def test_documents_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "漢字", None), (3, "12 !?", None), (4, "", None), (5, None, None)], DOCS)
     assert {tuple(x) for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {(1, "some words", None), (2, "漢字", None)}
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "abcde"]
+    near = texts[0] + " more"
+    rows = [(1, texts[0]), (2, near), (2, texts[1]), (3, texts[2]), (3, texts[2]), (None, texts[3]), (None, texts[3]),
+            (None, texts[2]), (None, texts[4]), (5, ""), (5, ""), (6, None)]
+    docs = spark.createDataFrame([(*x, "en") for x in rows], DOCS).repartition(3)
+    kept = [(x.doc_id, x.text) for x in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()]
+    want = [(1, texts[0]), (2, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[4]), (5, ""), (5, ""), (6, None)]
+    assert sorted(kept, key=str) == sorted(want, key=str)
