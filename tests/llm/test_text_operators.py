@@ -226,6 +226,12 @@ def test_language_of_odd_texts(spark):
     assert {x.lang_pred for x in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_language_of_texts_of_one_letter(spark):
+    docs = spark.createDataFrame([(1, "b b b b", "first"), (2, "a a a a", "second"), (3, "A", None), (4, "a.", None)], "doc_id bigint, text string, lang string")
+    found = {x.doc_id: (x.lang_pred, x.score > 0) for x in language_id.identify(docs, language_id.learn(docs)).collect()}
+    assert found[3] == found[4] == ("second", True)
+
+
 def test_mix_reaches_the_weights(spark):
     docs = spark.range(12000).selectExpr("id AS doc_id", "repeat('x', 100) AS text", "CASE WHEN id % 12 = 0 THEN 'small' WHEN id % 12 < 4 THEN NULL ELSE 'large' END AS source", "'kept' AS draw")
     weights = spark.createDataFrame([("small", 2.0), (None, 1.0), ("large", 1.0)], "source string, weight double")

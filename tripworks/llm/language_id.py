@@ -64,7 +64,8 @@ class Encoder:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A vector for each text, and how many letters it has."""
-        lowered = pc.utf8_lower(pc.fill_null(texts, "")).to_pylist()
+        # between blanks, so that every letter is in the middle of an n-gram, also in texts of one letter
+        lowered = [f" {x} " for x in pc.utf8_lower(pc.fill_null(texts, "")).to_pylist()]
         sizes = np.array([len(x) for x in lowered], dtype=np.int64)
         codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
         rows = np.repeat(np.arange(len(lowered)), sizes)
