@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tripworks.llm import (
     decontamination,
     language_id,
+    lexical_search,
     line_dedup,
     mixing,
     ngram_join,
+    secrets,
     spot_signatures,
     substring_dedup,
     token_shards,
@@ -85,3 +87,18 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place and checksum in token shards written and read back."""
     return token_shards.token_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty best documents for each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets; the three general kinds are also counted and digested by themselves."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    general = ["assign", "access", "hex"]
+    of = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("bigint")
+    spans = secrets.listed(F.filter("secrets", lambda x: x["kind"].isin(general)))
+    return found.select("doc_id", *(of(kind).alias(f"n_{kind}") for kind in general),
+                        F.sha2(F.encode(spans, "UTF-8"), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
