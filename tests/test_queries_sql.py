@@ -37,6 +37,8 @@ CASES = [
     (users.decode_user_messages_job, users.DECODE_USER_MESSAGES_SQL),
     (users.reject_user_messages_job, users.REJECT_USER_MESSAGES_SQL),
     (users.upsert_users_from_stream_job, users.UPSERT_USERS_FROM_STREAM_SQL),
+    (users.hourly_message_outcomes_job, users.HOURLY_MESSAGE_OUTCOMES_SQL),
+    (users.user_profile_history_job, users.USER_PROFILE_HISTORY_SQL),
     (scoring.predict_trip_duration_job, scoring.PREDICT_TRIP_DURATION_SQL),
     (database.load_trip_table_to_database_job, database.LOAD_TRIP_TABLE_TO_DATABASE_SQL),
     (database.yellow_trip_count_by_pickup_time_job, database.YELLOW_TRIP_COUNT_BY_PICKUP_TIME_SQL),
