@@ -35,17 +35,15 @@ def test_date_range_prunes_partitions(spark, sf_small):
 
 def test_partitioned_table_has_one_folder_per_date(spark, sf_small):
     table = warehouse.partition_yellow_trips_by_pickup_date_job(spark, sf_small)
-    root = local_path(spark.sql("DESCRIBE TABLE EXTENDED tripworks.yellow_trips_partitioned")
-                      .where("col_name = 'Location'").first().data_type)
+    root = os.path.commonpath([local_path(x) for x in table.inputFiles()])
     folders = {os.path.basename(p) for p in glob.glob(f"{root}/pickup_date=*")}
     dates = {f"pickup_date={r.pickup_date}" for r in table.select("pickup_date").distinct().collect()}
     assert folders == dates
 
 
 def test_clustered_files_are_sorted_by_vendor_within_dates(spark, sf_small):
-    warehouse.cluster_yellow_trips_by_vendor_job(spark, sf_small)
-    root = local_path(spark.sql("DESCRIBE TABLE EXTENDED tripworks.yellow_trips_partitioned_clustered")
-                      .where("col_name = 'Location'").first().data_type)
+    table = warehouse.cluster_yellow_trips_by_vendor_job(spark, sf_small)
+    root = os.path.commonpath([local_path(x) for x in table.inputFiles()])
     files = glob.glob(f"{root}/pickup_date=*/*.parquet")
     assert files
     for f in files:
@@ -91,3 +89,24 @@ def test_busy_date_is_split_and_removed_rides_are_counted_once(spark, scratch, c
         spark.conf.set(size, before)
     assert "removed 6000 zero-passenger rows of 60000; stored 54000" in caplog.text
     assert len(glob.glob(f"{scratch}/stage/tpep_pickup_date=2020-01-01/*.parquet")) > 1
+
+
+def test_partitioned_layouts_read_fewer_files(spark, sf_small):
+    rows = {(x.question, x.layout): x for x in warehouse.compare_table_layouts_job(spark, sf_small).collect()}
+    assert len(rows) == 6
+    yellow = read_table(spark, sf_small, "yellow_trips")
+    answers = {"vendors": warehouse.distinct_vendors(yellow).count(), "vendor_trips": warehouse.vendor_trips(yellow).first()[0]}
+    for (question, layout), x in rows.items():
+        assert x.answer == answers[question] and 0 < x.files_read <= x.files_total and x.bytes_read > 0
+        assert layout == "plain" or x.files_read < x.files_total
+
+
+def test_earlier_frames_outlive_a_replacement(spark):
+    from tripworks.session import table_database
+    from tripworks.sinks.tables import old_versions, replace_table
+    name = f"{table_database(spark)}.replaced"
+    first = replace_table(spark.range(3), name)
+    second = replace_table(spark.table(name).selectExpr("id + 1 AS id", "'x' AS added"), name)
+    assert [x.id for x in first.orderBy("id").collect()] == [0, 1, 2]
+    assert sorted(map(tuple, spark.table(name).collect())) == sorted(map(tuple, second.collect())) == [(1, "x"), (2, "x"), (3, "x")]
+    assert len(old_versions(spark, name)) == 1

@@ -19,6 +19,7 @@ CASES = [
     (m.data_quality_report_job, m.DATA_QUALITY_REPORT_SQL),
     (m.yellow_payment_mix_by_zone_job, m.YELLOW_PAYMENT_MIX_BY_ZONE_SQL),
     (m.zone_pair_trip_counts_job, m.ZONE_PAIR_TRIP_COUNTS_SQL),
+    (m.zone_pair_travel_times_job, m.ZONE_PAIR_TRAVEL_TIMES_SQL),
 ]
 
 
@@ -99,3 +100,28 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_small):
         assert_same(reports.hourly_zone_revenue_job(spark, sf_small), con, reports.HOURLY_ZONE_REVENUE_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_route_counts_add_up_to_the_fact_and_the_mart(spark, sf_small):
+    from pyspark.sql import functions as F
+    routes = m.zone_pair_trip_counts_job(spark, sf_small)
+    assert routes.agg(F.sum("trips")).first()[0] == m.build_fact_trips_job(spark, sf_small).count()
+    by_zone = routes.groupBy("pickup_zone", "pickup_month").agg(F.sum("trips"))
+    mart = m.monthly_zone_revenue_job(spark, sf_small).groupBy("revenue_zone", "revenue_month").agg(F.sum("total_monthly_trips"))
+    assert sorted(map(tuple, by_zone.collect())) == sorted(map(tuple, mart.collect()))
+
+
+def test_travel_times_on_odd_rows(spark, odd_dir):
+    assert_same(m.zone_pair_travel_times_job(spark, odd_dir), duck(odd_dir), m.ZONE_PAIR_TRAVEL_TIMES_SQL)
+
+
+def test_failing_check_keeps_the_published_mart(spark, sf_small, monkeypatch):
+    from tripworks.operators.quality import DataQualityError
+    before = m.monthly_zone_revenue_job(spark, sf_small).count()
+    real = m.monthly_zone_revenue
+    monkeypatch.setattr(m, "monthly_zone_revenue", lambda fact: real(fact).selectExpr("* except (revenue_monthly_total_amount)", "cast(null as double) revenue_monthly_total_amount"))
+    for job in (m.monthly_zone_revenue_job, m.data_quality_report_job):
+        with pytest.raises(DataQualityError):
+            job(spark, sf_small)
+    mart = spark.table("tripworks.dm_monthly_zone_revenue")
+    assert mart.count() == before and mart.where("revenue_monthly_total_amount IS NULL").count() == 0

@@ -3,7 +3,13 @@
 import math
 import random
 
-from tripworks.operators.stats import approx_distinct, approx_medians, fill_with_upper_median, upper_medians
+from tripworks.operators.stats import (
+    approx_distinct,
+    approx_medians,
+    fill_with_upper_median,
+    group_order_statistics,
+    upper_medians,
+)
 
 
 def brute_upper_median(values):
@@ -74,3 +80,24 @@ def test_approx_median_is_the_upper_of_two_middle_values(spark):
 def test_approx_distinct_counts_the_empty_string(spark):
     df = spark.createDataFrame([(x,) for x in ["", None, *map(str, range(98))] * 3], "a string")
     assert approx_distinct(df, "a").first()[0] == 99
+
+
+def test_order_statistics_of_groups_with_one_busy_group(spark):
+    rnd = random.Random(5)
+    rows = [("busy", rnd.choice([rnd.randint(0, 10**6), 7])) for _ in range(6000)]
+    rows += [(rnd.choice(["a", "b", None]), rnd.choice([None, rnd.randint(0, 30)])) for _ in range(500)] + [("one", 3), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v bigint").repartition(5)
+    ranks = {"low": (0, 1), "median": (1, 2), "p90": (9, 10)}
+    got = {tuple(x) for x in group_order_statistics(df, ["k"], "v", ranks).collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert got == {(k, len(v), *(sorted(v)[len(v) * a // b] for a, b in ranks.values())) for k, v in groups.items()}
+
+
+def test_busy_group_is_shared_by_tasks(spark):
+    df = spark.range(20000).selectExpr("'busy' AS k", "id AS v")
+    placed = group_order_statistics(df, ["k"], "v", {"median": (1, 2)})
+    assert placed.first()["median"] == 10000
+    assert "hashpartitioning(k#" in (plan := placed._jdf.queryExecution().executedPlan().toString()) and "__part" in plan

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tripworks.session import ensure_checkpoint_dir
 
@@ -106,6 +105,39 @@ def fill_with_upper_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*out)
 
 
+def group_order_statistics(df: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, tuple[int, int]]) -> DataFrame:
+    """Exact order statistics of ``value`` in every group, repeats included, NULL left out.
+
+    ``ranks`` names each result column and its place as a fraction: (1, 2) is
+    the element at 0-based position floor(n/2) of the n sorted values.  Returns
+    one row per group: the keys, ``n`` and the named columns.
+
+    A busy group is no task's alone: values are counted before the shuffle,
+    ranges of one group's values go to different tasks, and each task gets the
+    number of smaller values in the ranges before its own.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
+    ranged = (counts.repartitionByRange(parts, *keys, "__value")
+                    .withColumn("__part", F.spark_partition_id()).checkpoint())
+    sizes = ranged.groupBy(*keys, "__part").agg(F.sum("__n").alias("__size"))
+    group = Window.partitionBy(*keys)
+    sizes = sizes.select(*(F.col(k).alias(f"__{k}") for k in keys), F.col("__part").alias("__range"),
+                         (F.sum("__size").over(group.orderBy("__part")) - F.col("__size")).alias("__before"),
+                         F.sum("__size").over(group).alias("__total"))
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys] + [F.col("__part") == F.col("__range")]
+    smaller = F.sum("__n").over(Window.partitionBy(*keys, "__part").orderBy("__value")) - F.col("__n") + F.col("__before")
+    placed = ranged.join(sizes, same).withColumn("__smaller", smaller)
+
+    def at(part: int, whole: int) -> Column:
+        place = F.expr(f"__total * {part} div {whole}")
+        return F.max(F.when((F.col("__smaller") <= place) & (place < F.col("__smaller") + F.col("__n")), F.col("__value")))
+
+    return placed.groupBy(*keys).agg(F.max("__total").alias("n"), *(at(*rank).alias(name) for name, rank in ranks.items()))
+
+
 def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Approximate median and exact non-NULL count of each column.
 

@@ -27,9 +27,10 @@ from tripworks.operators.quality import (
     run_checks,
     values_not_accepted,
 )
+from tripworks.operators.stats import group_order_statistics
 from tripworks.schemas import MONEY, column_names, STAGED_DDL
 from tripworks.session import read_table, table_database
-from tripworks.sinks.tables import replace_table
+from tripworks.sinks.tables import new_version, publish_version, replace_table
 
 STAGED_COLUMNS = column_names(STAGED_DDL)
 
@@ -166,12 +167,27 @@ def payment_mix_by_zone(staged: DataFrame, zones_dim: DataFrame) -> DataFrame:
 
 
 def zone_pair_trips(fact: DataFrame) -> DataFrame:
-    """Trips per pickup zone id, dropoff zone id and month: the demand for each route."""
-    return (fact.groupBy("pickup_locationid", "pickup_zone", "dropoff_locationid", "dropoff_zone",
-                         month_start(F.col("pickup_datetime")).alias("month"))
+    """Trips per pickup zone, dropoff zone and month: the demand for each route.
+
+    Zones are told apart by name, so ids that share a name are one zone.
+    """
+    return (fact.groupBy("pickup_zone", "dropoff_zone", month_start(F.col("pickup_datetime")).alias("pickup_month"))
                 .agg(F.count(F.lit(1)).alias("trips")))
 
 
+def zone_pair_times(fact: DataFrame) -> DataFrame:
+    """Trips, median and 90th-percentile minutes from each zone to each other one.
+
+    Only trips that end after they begin count.  Both times are those of real
+    trips, the elements at positions floor(n/2) and floor(9n/10).
+    """
+    micros = F.expr("timestampdiff(MICROSECOND, pickup_datetime, dropoff_datetime)")
+    found = group_order_statistics(fact.withColumn("micros", micros).where("micros > 0"), ["pickup_zone", "dropoff_zone"], "micros",
+                                   {"median": (1, 2), "p90": (9, 10)})
+    return found.select("pickup_zone", "dropoff_zone", F.col("n").alias("trips"),
+                        (F.col("median") / 60e6).alias("median_minutes"), (F.col("p90") / 60e6).alias("p90_minutes"))
+
+
 def null_total_groups(mart: DataFrame) -> DataFrame:
     """Error check: mart groups whose monthly total amount is NULL."""
     return null_rows(mart, "revenue_monthly_total_amount").select(
@@ -245,10 +261,10 @@ def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fact = build_fact_trips_job(spark, data_dir)
     db = table_database(spark)
-    mart = replace_table(monthly_zone_revenue(fact), f"{db}.dm_monthly_zone_revenue_unchecked")
-    if null_total_groups(mart).limit(1).count() > 0:
+    version = new_version(monthly_zone_revenue(fact), f"{db}.dm_monthly_zone_revenue")
+    if null_total_groups(spark.table(version)).limit(1).count() > 0:
         raise DataQualityError("monthly revenue mart has NULL totals")
-    return replace_table(mart, f"{db}.dm_monthly_zone_revenue")
+    return publish_version(spark, f"{db}.dm_monthly_zone_revenue", version)
 
 
 def zone_pair_trip_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,6 +273,12 @@ def zone_pair_trip_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_pair_trips(fact_trips(stage_trips(green, "green"), stage_trips(yellow, "yellow"), dim_zones(zones)))
 
 
+def zone_pair_travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and slow travel times of both fleets between every two zones."""
+    green, yellow, zones = _raw(spark, data_dir)
+    return zone_pair_times(fact_trips(stage_trips(green, "green"), stage_trips(yellow, "yellow"), dim_zones(zones)))
+
+
 def yellow_payment_mix_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged yellow trips and revenue per pickup zone and payment label."""
     _, yellow, zones = _raw(spark, data_dir)
@@ -295,7 +317,10 @@ def check_mart_total_not_null_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every model check; one status line each, failing only on errors."""
+    """Run every model check; one status line each, failing only on errors.
+
+    A failing error check leaves the published mart as it was.
+    """
     staged = _staged_green_table(spark, data_dir)
     zones = read_table(spark, data_dir, "taxi_zones")
     orphans = zone_orphans(staged, zones)
@@ -303,7 +328,7 @@ def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     yellow = read_table(spark, data_dir, "yellow_trips")
     dim = replace_table(dim_zones(zones), f"{db}.dim_zones")
     fact = replace_table(fact_trips(staged, stage_trips(yellow, "yellow"), dim), f"{db}.fact_trips")
-    mart = replace_table(monthly_zone_revenue(fact), f"{db}.dm_monthly_zone_revenue")
+    version = new_version(monthly_zone_revenue(fact), f"{db}.dm_monthly_zone_revenue")
     checks = [
         Check("unique_tripid", "stage_green_trips", "warn", tripid_duplicates(staged)),
         Check("not_null_tripid", "stage_green_trips", "warn", null_rows(staged, "tripid")),
@@ -314,9 +339,11 @@ def data_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         Check("accepted_values_payment_type", "stage_green_trips", "warn",
               payment_type_not_accepted(staged)),
         Check("not_null_revenue_monthly_total_amount", "monthly_zone_revenue", "error",
-              null_total_groups(mart)),
+              null_total_groups(spark.table(version))),
     ]
-    return run_checks(spark, checks)
+    report = run_checks(spark, checks)
+    publish_version(spark, f"{db}.dm_monthly_zone_revenue", version)
+    return report
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
@@ -488,6 +515,12 @@ FROM ({STAGE_YELLOW_TRIPS_SQL}) s LEFT JOIN ({DIM_ZONES_SQL}) z ON s.pickup_loca
 GROUP BY 1, 2"""
 
 ZONE_PAIR_TRIP_COUNTS_SQL = f"""
-SELECT pickup_locationid, pickup_zone, dropoff_locationid, dropoff_zone,
-  date_trunc('month', pickup_datetime) AS month, count(*) AS trips
+SELECT pickup_zone, dropoff_zone, date_trunc('month', pickup_datetime) AS pickup_month, count(*) AS trips
 FROM ({FACT_TRIPS_SQL}) GROUP BY ALL"""
+
+ZONE_PAIR_TRAVEL_TIMES_SQL = f"""
+SELECT pickup_zone, dropoff_zone, count(*) AS trips,
+  list_sort(list(minutes))[count(*) // 2 + 1] AS median_minutes,
+  list_sort(list(minutes))[9 * count(*) // 10 + 1] AS p90_minutes
+FROM (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) / 60e6 AS minutes FROM ({FACT_TRIPS_SQL}))
+WHERE minutes > 0 GROUP BY ALL"""

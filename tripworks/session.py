@@ -80,10 +80,12 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 def table_database(spark: SparkSession, name: str = "tripworks") -> str:
     """Create (if needed) and return the catalog database for job tables.
 
-    Its location lies under :func:`shared_dir`, so tables of one application
-    never collide with leftovers of another.
+    It lies in the shared folder and belongs to no single application, so a
+    lasting catalog finds the tables again; tables have folders of their own,
+    which leftovers of other applications cannot share.
     """
-    location = shared_dir(spark, "warehouse", name)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    location = "/".join([root.rstrip("/"), "tripworks", "warehouse", name])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 
