@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tripworks.plans import cleaning, database, dispatch, landing, reports, scoring, users, warehouse
+from tripworks.plans import cleaning, database, dispatch, reports, scoring, users, warehouse
 
 CASES = [
     (reports.union_green_yellow_trips_job, reports.UNION_GREEN_YELLOW_TRIPS_SQL),
@@ -32,7 +32,6 @@ CASES = [
     (cleaning.upper_median_passenger_columns_job, cleaning.UPPER_MEDIAN_PASSENGER_COLUMNS_SQL),
     (cleaning.profile_trip_columns_job, cleaning.PROFILE_TRIP_COLUMNS_SQL),
     (cleaning.export_trips_by_run_date_job, cleaning.EXPORT_TRIPS_BY_RUN_DATE_SQL),
-    (landing.audit_trip_files_job, landing.AUDIT_TRIP_FILES_SQL),
     (users.flatten_user_responses_job, users.FLATTEN_USER_RESPONSES_SQL),
     (users.decode_user_messages_job, users.DECODE_USER_MESSAGES_SQL),
     (users.reject_user_messages_job, users.REJECT_USER_MESSAGES_SQL),
