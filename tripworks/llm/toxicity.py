@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.blocks import NOT_LETTERS, Words, lists, signed, text_blocks, text_bytes
+from tripworks.llm.storage import written
 from tripworks.session import ship_package
 
 #: Labelled examples taken of each class, about.
@@ -51,7 +52,8 @@ def choose_examples(documents: DataFrame, labels: DataFrame, per_class: int = PE
     share = F.when(F.col("toxic") == 1, per_class / max(1, sizes.get(1, 0))).otherwise(per_class / max(1, sizes.get(0, 0)))
     chosen = known.withColumn("weight", F.greatest(F.lit(1.0), 1 / share)).where(
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    return documents.select("doc_id", "text").join(chosen, "doc_id")
+    chosen = written(chosen, "examples")  # about twice per_class rows, whatever the collection's size
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def stem_counts(examples: DataFrame) -> DataFrame:
@@ -151,6 +153,8 @@ class Examples:
         return np.log((toxic + 1e-3 * weight.sum(axis=1) + 1e-12) / (weight.sum(axis=1) * 1.001 - toxic + 1e-12))
 
     def scores(self, near: np.ndarray, who: np.ndarray) -> np.ndarray:
+        if not len(self.toxic):
+            return np.full(len(near), self.alone)
         slope, level = self.curve
         odds = slope * self.votes(near, who) + level
         return np.where(who[:, 0] >= 0, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), self.alone)
@@ -200,7 +204,7 @@ def learn(documents: DataFrame, examples: DataFrame) -> Examples:
         part = vectors[first: first + BLOCK]
         terms = np.flatnonzero(part.any(axis=0))
         out.blocks.append((terms, np.ascontiguousarray(part[:, terms].T), first))
-    out.bounds = np.array([vectors[i: i + BLOCK].max(axis=0) for i in range(0, len(rows), BLOCK)]).reshape(-1, len(vocabulary)).T
+    out.bounds = np.array([vectors[i: i + BLOCK].max(axis=0) for i in range(0, len(rows), BLOCK)]).reshape(len(out.blocks), len(vocabulary)).T
     if len(rows):
         found = [out.nearest(vectors[i: i + BLOCK], np.arange(i, min(i + BLOCK, len(rows)))) for i in range(0, len(rows), BLOCK)]
         near, who = (np.concatenate([x[i] for x in found]) for i in (0, 1))
