@@ -22,6 +22,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def one_by_one(files: DataFrame) -> DataFrame:
+    """``files(path)`` dealt over as many tasks as a shuffle has; left to itself, Spark puts such small rows in one task."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
+
+
 def filesystem(uri: str):
     """The pyarrow file system and path of a folder that Spark names by a URI or a plain path."""
     from pyarrow import fs

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.llm.blocks import SPACES, byte_hashes, text_blocks, text_bytes
-from tripworks.llm.storage import filesystem, write_whole, written
+from tripworks.llm.storage import filesystem, one_by_one, write_whole, written
 from tripworks.session import fresh_dir, ship_package
 
 MAGIC = b"IDPLANE1"
@@ -231,7 +231,7 @@ def read_shards(shards: DataFrame, folder: str) -> DataFrame:
                     pa.array([x[1] for x in rows], pa.int64()), pa.array([x[2] for x in rows], pa.int64()),
                 ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return shards.select("path", "start").repartition("path").mapInArrow(
+    return one_by_one(shards.select("path", "start")).mapInArrow(
         run, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 

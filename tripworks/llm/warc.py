@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.llm.storage import filesystem, write_whole, written
+from tripworks.llm.storage import filesystem, one_by_one, write_whole, written
 from tripworks.session import fresh_dir, ship_package
 
 VERSION = "WARC/1.1"
@@ -149,7 +149,7 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                     yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
     ship_package(archives.sparkSession)
-    return archives.select("path").repartition("path").mapInArrow(run, PAGES)
+    return one_by_one(archives.select("path")).mapInArrow(run, PAGES)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:
