@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -99,6 +100,12 @@ class PieceEncoder:
         return ids, np.diff(bounds)
 
 
+@cache
+def encoder_for(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for each Python worker, so that its tasks share the pieces already seen."""
+    return PieceEncoder(tokenizer_file)
+
+
 class ShardWriter:
     """Writes ids chunk by chunk; holds one chunk and the documents' sizes."""
 
@@ -189,7 +196,7 @@ def write_shards(documents: DataFrame, tokenizer_file: str, folder: str, end: in
         shard = TaskContext.get().partitionId()
         store, root = filesystem(folder)
         store.create_dir(root, recursive=True)
-        path, encoder, seen = f"{root}/{shard:08d}.ids", PieceEncoder(tokenizer_file), []
+        path, encoder, seen = f"{root}/{shard:08d}.ids", encoder_for(tokenizer_file), []
 
         def fill(out):
             writer = ShardWriter(out)
