@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same, duck
-from tripworks.plans import cleaning, database, dispatch, reports, scoring, users, warehouse
+from tripworks.plans import cleaning, database, dispatch, fleets, reports, scoring, users, warehouse
 
 CASES = [
     (reports.union_green_yellow_trips_job, reports.UNION_GREEN_YELLOW_TRIPS_SQL),
@@ -38,6 +38,10 @@ CASES = [
     (users.upsert_users_from_stream_job, users.UPSERT_USERS_FROM_STREAM_SQL),
     (users.hourly_message_outcomes_job, users.HOURLY_MESSAGE_OUTCOMES_SQL),
     (users.user_profile_history_job, users.USER_PROFILE_HISTORY_SQL),
+    (users.recover_rejected_messages_job, users.RECOVER_REJECTED_MESSAGES_SQL),
+    (fleets.build_for_hire_fact_job, fleets.BUILD_FOR_HIRE_FACT_SQL),
+    (fleets.monthly_fleet_share_by_borough_job, fleets.MONTHLY_FLEET_SHARE_BY_BOROUGH_SQL),
+    (fleets.peak_trips_under_way_job, fleets.PEAK_TRIPS_UNDER_WAY_SQL),
     (scoring.predict_trip_duration_job, scoring.PREDICT_TRIP_DURATION_SQL),
     (database.load_trip_table_to_database_job, database.LOAD_TRIP_TABLE_TO_DATABASE_SQL),
     (database.yellow_trip_count_by_pickup_time_job, database.YELLOW_TRIP_COUNT_BY_PICKUP_TIME_SQL),
@@ -107,3 +111,11 @@ def test_partition_sizes_cover_all_rows(spark, sf_small):
     sizes = warehouse.trip_partition_sizes_job(spark, sf_small).collect()
     assert sum(r.rows for r in sizes) == read_table(spark, sf_small, "yellow_trips").count()
     assert all(r.rows > 0 for r in sizes)
+
+
+def test_monthly_report_is_published_in_the_format_asked_for(spark, sf_small):
+    green, yellow = (f"{sf_small}/{x}_trips.parquet" for x in ("green", "yellow"))
+    reports.main(["--input_green", green, "--input_yellow", yellow, "--output", "published_report", "--table", "--format", "orc", "--option", "compression=zlib"])
+    table = spark.table("published_report")
+    assert all(x.endswith(".zlib.orc") for x in table.inputFiles())
+    assert table.count() == reports.monthly_location_revenue_report_job(spark, sf_small).count()

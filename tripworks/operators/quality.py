@@ -42,7 +42,7 @@ def orphan_references(child: DataFrame, key: str, fk_columns: Sequence[str],
 
     One row per child row and foreign-key column: ``key``,
     ``location_column`` (the column name) and ``location_id`` (its value).
-    The parent key set is broadcast only after a size check.
+    Spark broadcasts the parent keys if they are few.
     """
     long = (child.select(key, *fk_columns)
                  .unpivot(key, list(fk_columns), "location_column", "location_id")
@@ -85,10 +85,3 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], fail_on_error: bool
         if broken:
             raise DataQualityError(f"error-severity checks failed: {broken}")
     return spark.createDataFrame(rows, report.schema)
-
-
-def fail_if_any(df: DataFrame, message: str) -> DataFrame:
-    """Raise DataQualityError when ``df`` has a row; otherwise return it."""
-    if df.limit(1).count() > 0:
-        raise DataQualityError(message)
-    return df

@@ -96,8 +96,7 @@ def monthly_trips_by_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFram
     """For-hire trips per pickup zone name and calendar month.
 
     Trips without a pickup zone, or with an id missing from the lookup,
-    form their own group under a NULL zone.  The lookup is broadcast after
-    a size check, and partial aggregation absorbs the large NULL group.
+    form their own group under a NULL zone.  Partial aggregation absorbs the large NULL group.
     """
     lookup = zones.select(F.col("LocationID").alias("PULocationID"),
                                              F.col("Zone").alias("pickup_zone"))

@@ -103,22 +103,25 @@ def dim_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, zones_dim: DataFrame) -> DataFrame:
-    """Both fleets stacked and tagged, limited to trips between known zones.
+def between_known_zones(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """Trips whose pickup and dropoff zones are both known, with borough and name of each.
 
     A zone is usable when its borough is not 'Unknown' (NULL boroughs drop
     out too).  The dimension is a lookup of a few hundred rows, which Spark
     broadcasts, so the trips are not shuffled here.
     """
+    usable = zones_dim.where(F.col("borough") != "Unknown")
+    for end in ("pickup", "dropoff"):
+        trips = trips.join(usable.select(F.col("locationid").alias(f"{end}_locationid"), F.col("borough").alias(f"{end}_borough"),
+                                         F.col("zone").alias(f"{end}_zone")), f"{end}_locationid")
+    return trips
+
+
+def fact_trips(staged_green: DataFrame, staged_yellow: DataFrame, zones_dim: DataFrame) -> DataFrame:
+    """Both fleets stacked and tagged, limited to trips between known zones."""
     trips = (staged_green.withColumn("service_type", F.lit("Green"))
              .unionByName(staged_yellow.withColumn("service_type", F.lit("Yellow"))))
-    usable = zones_dim.where(F.col("borough") != "Unknown").select("locationid", "borough", "zone")
-    pu = usable.select(F.col("locationid").alias("pickup_locationid"),
-                       F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
-    do = usable.select(F.col("locationid").alias("dropoff_locationid"),
-                       F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone"))
-    joined = trips.join(pu, "pickup_locationid", "inner").join(do, "dropoff_locationid", "inner")
-    return joined.select(
+    return between_known_zones(trips, zones_dim).select(
         "tripid", "vendorid", "service_type", "ratecodeid",
         "pickup_locationid", "pickup_borough", "pickup_zone",
         "dropoff_locationid", "dropoff_borough", "dropoff_zone",

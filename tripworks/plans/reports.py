@@ -200,12 +200,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input_yellow", required=True)
     parser.add_argument("--output", required=True, help="Parquet folder, or a table name with --table")
     parser.add_argument("--table", action="store_true", help="publish as a catalog table instead")
+    parser.add_argument("--format", default="parquet", help="format of the table, a file format or a warehouse connector")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of that format; may be repeated")
     args = parser.parse_args(argv)
     spark = build_session()
     report = monthly_location_revenue(union_trips(spark.read.parquet(args.input_green),
                                                   spark.read.parquet(args.input_yellow)))
     if args.table:
-        replace_table(report, args.output)
+        replace_table(report, args.output, fmt=args.format, options=dict(x.split("=", 1) for x in args.option))
     else:
         write_single_file(report, args.output)
 

@@ -50,18 +50,6 @@ STAGED_DDL = (
     "payment_type_description string"
 )
 
-FACT_DDL = (
-    "tripid string, vendorid bigint, service_type string, ratecodeid bigint, "
-    "pickup_locationid bigint, pickup_borough string, pickup_zone string, "
-    "dropoff_locationid bigint, dropoff_borough string, dropoff_zone string, "
-    "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, store_and_fwd_flag string, "
-    "passenger_count bigint, trip_distance decimal(38,9), trip_type bigint, "
-    "fare_amount decimal(38,9), extra decimal(38,9), mta_tax decimal(38,9), "
-    "tip_amount decimal(38,9), tolls_amount decimal(38,9), ehail_fee decimal(38,9), "
-    "improvement_surcharge decimal(38,9), total_amount decimal(38,9), payment_type bigint, "
-    "payment_type_description string"
-)
-
 MART_DDL = (
     "revenue_zone string, revenue_month timestamp_ntz, service_type string, "
     "revenue_monthly_fare decimal(38,9), revenue_monthly_extra decimal(38,9), "
@@ -80,13 +68,6 @@ USER_FIELDS = [
 
 USER_MESSAGE_DDL = ", ".join(f"{name} string" for name in USER_FIELDS)
 
-#: The fourteen fields the producer flattens out of one nested reply.
-FLAT_USER_DDL = (
-    "first_name string, last_name string, gender string, address string, post_code string, "
-    "timezone string, email string, username string, dob string, age bigint, "
-    "registered_date string, phone string, cell string, picture string"
-)
-
 
 def schema(ddl: str) -> StructType:
     """Parse a DDL column list into a StructType."""
