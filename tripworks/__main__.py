@@ -15,7 +15,7 @@ import importlib
 import sys
 
 #: Modules whose ``<name>_job(spark, data_dir)`` functions can be run.
-JOB_MODULES = ["models", "reports", "dispatch", "fleets", "warehouse", "cleaning", "landing", "users",
+JOB_MODULES = ["models", "reports", "dispatch", "fleets", "demand", "warehouse", "cleaning", "landing", "users",
                "scoring", "database"]
 
 
