@@ -33,6 +33,10 @@ def letter_vector(code: int, dimensions: int = DIMENSIONS) -> np.ndarray:
     """The random vector of a code point, the same in every process."""
     return np.random.default_rng(code).integers(0, 2, dimensions, dtype=np.int8) * 2 - 1
 
+#: n-grams whose vectors are held at once, and numbers in a table of texts by n-grams.
+GRAMS = 1 << 13
+CELLS = 1 << 22
+
 
 class Encoder:
     """Text vectors; keeps the vectors of the letters it has met."""
@@ -71,8 +75,8 @@ class Encoder:
         rows = np.repeat(np.arange(len(lowered)), sizes)
         out = np.zeros((len(lowered), self.dimensions), dtype=np.float32)
         letters = np.zeros(len(lowered), dtype=np.int64)
-        for begin in range(0, len(codes), PIECE):
-            piece = slice(begin, begin + PIECE + GRAM - 1)
+        for start in range(0, len(codes), PIECE):
+            piece = slice(start, start + PIECE + GRAM - 1)
             found, row = self.ranks(codes[piece]).astype(np.int64), rows[piece]
             own = min(PIECE, len(found))
             letters += np.bincount(row[:own][found[:own] > 0], minlength=len(lowered))
@@ -86,8 +90,12 @@ class Encoder:
             good = (row[:count] == row[GRAM - 1:]) & (found[1: count + 1] > 0)
             kinds, column = np.unique(gram[good], return_inverse=True)
             first, last = int(row[0]), int(row[-1]) + 1
-            counts = np.bincount((row[:count][good] - first) * len(kinds) + column, minlength=(last - first) * len(kinds))
-            out[first:last] += counts.reshape(last - first, len(kinds)).astype(np.float32) @ self.grams(kinds)
+            cells, wide = row[:count][good] - first, max(1, min(GRAMS, CELLS // (last - first)))
+            for begin in range(0, len(kinds), wide):
+                some = kinds[begin: begin + wide]
+                own = (column >= begin) & (column < begin + wide) if len(some) < len(kinds) else slice(None)
+                counts = np.bincount(cells[own] * len(some) + column[own] - begin, minlength=(last - first) * len(some))
+                out[first:last] += counts.reshape(last - first, len(some)).astype(np.float32) @ self.grams(some)
         return out, letters
 
 

@@ -18,6 +18,8 @@ from tripworks.llm.storage import written
 #: Exponent that flattens the sources' own shares when no weights are given.
 FLATTEN = 0.7
 UNIT = float(1 << 52)
+#: Copies of a document that a source is given at most, on average.
+REPEATS = 100_000.0
 
 
 def tempered_weights(sizes: DataFrame, exponent: float = FLATTEN) -> DataFrame:
@@ -42,7 +44,7 @@ def poisson_table(rates: DataFrame) -> DataFrame:
         "source", "rate", F.coalesce("steps", F.array(F.lit(1.0))).alias("steps"))
 
 
-def mix(documents: DataFrame, weights: DataFrame | None = None, seed: int = 17) -> DataFrame:
+def mix(documents: DataFrame, weights: DataFrame | None = None, seed: int = 17, repeats: float = REPEATS) -> DataFrame:
     """Repeat or drop documents so that sources reach their weights, and shuffle them.
 
     ``weights(source, weight)`` need not sum to 1; sources missing there are
@@ -52,7 +54,8 @@ def mix(documents: DataFrame, weights: DataFrame | None = None, seed: int = 17)
     ...; replaces a column of that name), in random order over and within
     partitions.  A NULL source is a source of its own, NULL texts have size 0
     and go by their source's rate; a source without any text is kept as it
-    is.  Repeated rows draw alike.
+    is.  Repeated rows draw alike.  A source too small to reach its weight with
+    ``repeats`` copies of each document gets that many and stays below it.
     """
     source = F.col("source")
     sizes = written(documents.groupBy("source").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size")), "source-sizes")
@@ -61,7 +64,7 @@ def mix(documents: DataFrame, weights: DataFrame | None = None, seed: int = 17)
     joined = sizes.join(wanted, source.eqNullSafe(F.col("s")), "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
     sums = joined.where("size > 0").agg(F.sum("size").alias("all"), F.sum("weight").alias("weights")).first()
     share = F.lit((sums["all"] or 0) / (sums["weights"] or 1))
-    rates = joined.select("source", F.when(F.col("size") > 0, F.col("weight") * share / F.col("size")).otherwise(1.0).alias("rate"))
+    rates = joined.select("source", F.when(F.col("size") > 0, F.least(F.col("weight") * share / F.col("size"), F.lit(float(repeats)))).otherwise(1.0).alias("rate"))
     table = written(poisson_table(rates), "poisson")
     doc = documents.drop("copy").select(F.struct("*").alias("doc"))  # apart from the columns added here
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc.doc_id", "doc.text"), F.lit(1 << 52)) / UNIT
