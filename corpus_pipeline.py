@@ -18,10 +18,12 @@ from tripworks.session import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; the others get the language they are written in, or keep theirs if none is found."""
-    found = language_id.identify(docs, language_id.learn(docs))
+    rows = docs.select(F.struct("*").alias("doc"), "text")  # apart from the columns added here
+    found = language_id.identify(rows, language_id.learn(docs))
     known = F.col("lang_pred") != language_id.UNKNOWN
     kept = found.where(known | F.col("text").rlike(r"\p{L}"))
-    return kept.withColumn("lang", F.when(known, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
+    lang = F.when(known, F.col("lang_pred")).otherwise(F.col("doc.lang")).alias("lang")
+    return kept.select(*(lang if x == "lang" else F.col(f"doc.`{x}`") for x in docs.columns))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,7 +32,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Rows are told apart by a hash of id and text, so ids may repeat or be
     NULL; a row without an id is kept only if its whole group has none.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     groups = ngram_join.near_copies(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
     rows = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
     rows = written(rows.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "near-copies")
@@ -39,7 +41,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     others = written(rows.join(first, "row_key", "left").where("first IS NULL OR copies > 1").select("row_key", "first"), "other-copies")
     single = keyed.join(others, "row_key", "left_anti")
     repeated = keyed.join(others.where("first"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return single.select(docs.columns).union(repeated.select(docs.columns))
+    return single.select("doc.*").union(repeated.select("doc.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones; repeated documents are repeated rows."""
-    return mixing.mix(docs).select(docs.columns)
+    own = docs.withColumnRenamed("copy", "own_copy")  # the mix numbers its copies under that name
+    return mixing.mix(own).drop("copy").withColumnRenamed("own_copy", "copy").select(docs.columns)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
