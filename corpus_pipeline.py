@@ -18,12 +18,13 @@ from tripworks.session import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; the others get the language they are written in, or keep theirs if none is found."""
-    rows = docs.select(F.struct("*").alias("doc"), "text")  # apart from the columns added here
+    others = [x for x in docs.columns if x != "text"]
+    rows = docs.select(F.struct(*(F.col(f"`{x}`") for x in others)).alias("doc"), "text")  # apart from the columns added here
     found = language_id.identify(rows, language_id.learn(docs))
     known = F.col("lang_pred") != language_id.UNKNOWN
     kept = found.where(known | F.col("text").rlike(r"\p{L}"))
-    lang = F.when(known, F.col("lang_pred")).otherwise(F.col("doc.lang")).alias("lang")
-    return kept.select(*(lang if x == "lang" else F.col(f"doc.`{x}`") for x in docs.columns))
+    fresh = {"text": F.col("text"), "lang": F.when(known, F.col("lang_pred")).otherwise(F.col("doc.lang")).alias("lang")}
+    return kept.select(*(fresh[x] if x in fresh else F.col(f"doc.`{x}`") for x in docs.columns))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
