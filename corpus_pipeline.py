@@ -15,6 +15,9 @@ from tripworks.llm.jobs import tokenizer_path
 from tripworks.llm.storage import written
 from tripworks.session import read_table
 
+#: Column that tells rows apart while copies are sought.
+KEY = "near_copy_row_key"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; the others get the language they are written in, or keep theirs if none is found."""
@@ -33,16 +36,16 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Rows are told apart by a hash of id and text, so ids may repeat or be
     NULL; a row without an id is kept only if its whole group has none.
     """
-    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    groups = ngram_join.near_copies(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
-    rows = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
-    rows = written(rows.join(keyed.select("row_key", "doc_id").distinct(), "row_key"), "near-copies")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    first = rows.groupBy("component_id").agg(F.min(order).alias("x")).select("x.row_key", F.lit(True).alias("first"))
-    others = written(rows.join(first, "row_key", "left").where("first IS NULL OR copies > 1").select("row_key", "first"), "other-copies")
-    single = keyed.join(others, "row_key", "left_anti")
-    repeated = keyed.join(others.where("first"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return single.select("doc.*").union(repeated.select("doc.*"))
+    keyed = docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+    groups = ngram_join.near_copies(keyed.select(F.col(KEY).alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = groups.groupBy(F.col("doc_id").alias(KEY)).agg(F.min("component_id").alias("component_id"), F.count("*").alias("copies"))
+    rows = written(rows.join(keyed.select(KEY, "doc_id").distinct(), KEY), "near-copies")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
+    first = rows.groupBy("component_id").agg(F.min(order).alias("x")).select(F.col(f"x.{KEY}"), F.lit(True).alias("first"))
+    others = written(rows.join(first, KEY, "left").where("first IS NULL OR copies > 1").select(KEY, "first"), "other-copies")
+    single = keyed.join(others, KEY, "left_anti")
+    repeated = keyed.join(others.where("first"), KEY, "left_semi").dropDuplicates([KEY])
+    return single.select(docs.columns).union(repeated.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
