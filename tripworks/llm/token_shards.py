@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,7 @@ from tripworks.session import fresh_dir, ship_package
 MAGIC = b"IDPLANE1"
 CHUNK = 1 << 16
 PLANES = 4
-#: Distinct pieces of text whose ids a task remembers at most.
+#: Distinct pieces of text whose ids a Python worker remembers at most (about 40 bytes each).
 MEMO = 3 << 19
 END = 2
 
@@ -57,17 +58,17 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """``slots`` numbers the known pieces by hash; piece i has the ids ``flat[bounds[i]:bounds[i + 1]]``."""
-        self.slots: dict[int, int] = {}
-        self.flat, self.bounds = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+        """``known`` holds the hashes of known pieces, sorted; piece i has the ``counts[i]`` ids from ``flat[begins[i]]`` on."""
+        self.known, self.flat = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint32)
+        self.begins, self.counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
-    def _learn(self, kinds: list[int], pieces: list[str]) -> None:
-        self.slots.update(zip(kinds, range(len(self.slots), len(self.slots) + len(kinds)), strict=True))
+    def _learn(self, kinds: np.ndarray, pieces: list[str]) -> None:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        new = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-        self.flat = np.concatenate([self.flat, new])
+        at = np.searchsorted(self.known, kinds)
+        self.known, self.counts = np.insert(self.known, at, kinds), np.insert(self.counts, at, sizes)
+        self.begins = np.insert(self.begins, at, len(self.flat) + np.cumsum(sizes) - sizes)
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
     def encode(self, column: pa.Array, end: int | None = END) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and how many each row has; ``end`` closes every row."""
@@ -78,18 +79,16 @@ class PieceEncoder:
         cut[-1] = False
         starts = np.flatnonzero(cut)
         lengths = np.diff(np.append(starts, len(raw)))
-        hashes, first, which = np.unique(byte_hashes(raw, starts, lengths), return_index=True, return_inverse=True)
-        kinds = hashes.tolist()
-        if len(self.slots) + len(kinds) > MEMO:
+        kinds, first, which = np.unique(byte_hashes(raw, starts, lengths), return_index=True, return_inverse=True)
+        if len(self.known) + len(kinds) > MEMO:
             self._forget()
-        new = [i for i, kind in enumerate(kinds) if kind not in self.slots]
-        if new:
-            at = first[new]
-            data, begins = raw.tobytes(), starts[at]
-            bounds = zip(begins.tolist(), (begins + lengths[at]).tolist(), strict=True)
-            self._learn([kinds[i] for i in new], [data[a:b].decode() for a, b in bounds])
-        slot = np.fromiter(map(self.slots.__getitem__, kinds), np.int64, len(kinds))[which]
-        begins, counts = self.bounds[slot], self.bounds[slot + 1] - self.bounds[slot]
+        new = np.flatnonzero(~np.isin(kinds, self.known, assume_unique=True))
+        if len(new):
+            data, begins = raw.tobytes(), starts[first[new]]
+            bounds = zip(begins.tolist(), (begins + lengths[first[new]]).tolist(), strict=True)
+            self._learn(kinds[new], [data[a:b].decode() for a, b in bounds])
+        slot = np.searchsorted(self.known, kinds)[which]
+        begins, counts = self.begins[slot], self.counts[slot]
         upto = np.concatenate([[0], np.cumsum(counts)])
         ids = self.flat[np.repeat(begins - upto[:-1], counts) + np.arange(upto[-1])]
         bounds = upto[np.searchsorted(starts, offsets)]
@@ -99,6 +98,12 @@ class PieceEncoder:
         return ids, np.diff(bounds)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """The encoder that all tasks of a Python worker share, so each piece is encoded once a worker."""
+    return PieceEncoder(tokenizer_file)
+
+
 class ShardWriter:
     """Writes ids chunk by chunk; holds one chunk and the documents' sizes."""
 
@@ -189,7 +194,7 @@ def write_shards(documents: DataFrame, tokenizer_file: str, folder: str, end: in
         shard = TaskContext.get().partitionId()
         store, root = filesystem(folder)
         store.create_dir(root, recursive=True)
-        path, encoder, seen = f"{root}/{shard:08d}.ids", PieceEncoder(tokenizer_file), []
+        path, encoder, seen = f"{root}/{shard:08d}.ids", shared_encoder(tokenizer_file), []
 
         def fill(out):
             writer = ShardWriter(out)
