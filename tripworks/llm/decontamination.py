@@ -36,6 +36,8 @@ RANK = 64
 NEAR = 0.5
 CLOSE = 0.8
 LOOSE = 0.6
+#: Bytes of text taken at a time: a word of it that items have takes up to 128 numbers.
+BLOCK = 1 << 19
 #: Words in more than this share of the distinct items say little about one of them and weigh less.
 COMMON = 0.05
 
@@ -216,7 +218,7 @@ def counted(documents: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarray,
         counts = np.zeros(len(terms.hashes), dtype=np.int64)
         product, passages = np.zeros_like(random), 0
         for batch in batches:
-            for block in text_blocks(batch):
+            for block in text_blocks(batch, limit=BLOCK):
                 words = words_of(block.column("text"))
                 at, term = terms.hits(words.hashes)
                 cells = Cells(words, at)
@@ -289,7 +291,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in benchmark_blocks(documents, benchmark):
         def run(batches, block=block):
             for batch in batches:
-                for part in text_blocks(batch):
+                for part in text_blocks(batch, limit=BLOCK):
                     leaks = block.leaks(part.column("text"))
                     rows = pa.array([row for row, _ in leaks], pa.int64())
                     yield pa.RecordBatch.from_arrays([
@@ -308,7 +310,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     for number, block in enumerate(benchmark_blocks(documents, benchmark)):
         def run(batches, block=block):
             for batch in batches:
-                for part in text_blocks(batch):
+                for part in text_blocks(batch, limit=BLOCK):
                     clean = np.ones(part.num_rows, dtype=bool)
                     clean[[row for row, _ in block.leaks(part.column("text"))]] = False
                     yield part.filter(pa.array(clean))
