@@ -124,7 +124,7 @@ def test_resembling_lines_match_brute_force(spark):
                 want.add((i, number))
             found += [a] if a else []
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    assert {tuple(x) for x in line_dedup.resembling_lines(frame).collect()} == want
+    assert {(x.doc_id, x.line) for x in line_dedup.resembling_lines(frame).collect()} == want
     kept = {x.doc_id: x.text for x in line_dedup.without_repeated_lines(frame).collect()}
     for i, text in enumerate(texts):
         assert kept[i] == (None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in want))
@@ -136,7 +136,16 @@ def test_short_resembling_lines_match_brute_force(spark, percent):
     lines = [set(rng.sample("abcdefghijklmnop", rng.randrange(1, 8))) for _ in range(150)] + [set("qrst"), set("qrstu")]
     want = {(i, 0) for i, a in enumerate(lines) if any(100 * len(a & b) >= percent * len(a | b) for b in lines[:i])}
     frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
-    assert (151, 0) in want and {tuple(x) for x in line_dedup.resembling_lines(frame, percent).collect()} == want
+    assert (151, 0) in want and {(x.doc_id, x.line) for x in line_dedup.resembling_lines(frame, percent).collect()} == want
+
+
+def test_texts_under_one_id_keep_their_own_lines(spark):
+    rows = [(1, "a line of some words\nanother one"), (2, "only here to be read\nand this too"), (2, "A line of some words\nfound nowhere else"),
+            (2, "A line of some words\nfound nowhere else"), (None, "a text without an id\nanother one"), (3, None), (3, "")]
+    kept = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((x.doc_id or 0, x.text or "", x.n_removed) for x in kept)) == [
+        (0, "a text without an id\nanother one", 0), (1, "a line of some words", 1), (2, "found nowhere else", 1), (2, "found nowhere else", 1),
+        (2, "only here to be read\nand this too", 0), (3, "", 0), (3, "", 0)]
 
 
 def test_token_shards_hold_the_ids_of_whole_texts(spark, documents):

@@ -106,10 +106,10 @@ def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int) -> Dat
                 upto = np.concatenate([[0], np.cumsum(kept)])
                 flat = pairs[np.repeat(bounds[:-1] - upto[:-1], kept) + np.arange(upto[-1])]
                 yield pa.RecordBatch.from_arrays([
-                    block.column("doc_id").take(pa.array(document[full])), pa.array(number[full].astype(np.int32)), pa.array(signed(keys)),
-                    pa.array(size.astype(np.int32)), lists(signed(flat), upto)], ["doc_id", "line", "key", "n", "prefix"])
+                    *(block.column(x).take(pa.array(document[full])) for x in ("doc_id", "part")), pa.array(number[full].astype(np.int32)), pa.array(signed(keys)),
+                    pa.array(size.astype(np.int32)), lists(signed(flat), upto)], ["doc_id", "part", "line", "key", "n", "prefix"])
 
-    return documents.mapInArrow(run, "doc_id bigint, line int, key bigint, n int, prefix array<bigint>")
+    return documents.mapInArrow(run, "doc_id bigint, part bigint, line int, key bigint, n int, prefix array<bigint>")
 
 
 def listed_words(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -137,33 +137,41 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * same >= percent * (F.size("words") + F.size("others") - same)).select("key").distinct()
 
 
+def parted(documents: DataFrame) -> DataFrame:
+    """``doc_id, part, text``: ``part`` tells different texts under one id apart."""
+    return documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("part"), "text")
+
+
 def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The lines of ``documents(doc_id, text)`` that an earlier one resembles: ``doc_id, line``.
+    """The lines of ``documents(doc_id, text)`` that an earlier one resembles: ``doc_id, part, line``.
 
-    Lines are ordered by ``doc_id`` and their number in the text, from 0; they
-    end at line feeds.  Words are runs of anything but ASCII white space, A-Z
+    ``part`` is a hash of the text that holds the line.  Lines are ordered by
+    ``doc_id``, ``part`` and their number in the text, from 0; they end at line
+    feeds.  Rows equal in id and text count as one.  Words are runs of anything but ASCII white space, A-Z
     lower-cased.  A line goes if the Jaccard similarity of its distinct words
     with those of any earlier line reaches ``percent``; lines without words
-    never do.  NULL texts have no lines; rows without an id come first.
+    never do.  NULL texts have no lines.  Rows without an
+    id come first, but only equal lines are removed on their account, and
+    :func:`without_repeated_lines` leaves their own texts whole.
     ``percent`` must be over 60, or short lines need not share a pair; up to
     66, lines of one or two distinct words only match equal ones.
     """
     if not 60 < percent <= 100:
         raise ValueError(f"percent must be over 60 and at most 100, not {percent}")
     ship_package(documents.sparkSession)
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text")
+    rows = parted(documents)
     rarity = np.argsort(np.argsort(word_slots(rows), kind="stable")).astype(np.uint64)
     lines = written(line_prefixes(rows, rarity, percent), "lines")
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "part", "line")
     first = written(lines.groupBy("key").agg(F.min(place).alias("place"), F.count("*").alias("n")), "line-places")
     distinct = lines.where(F.size("prefix") > 0).groupBy("key").agg(F.min(F.struct("n", "prefix")).alias("x"))
     pairs = distinct.select("key", "x.n", F.posexplode("x.prefix").alias("i", "pair"))
     shared = pairs.groupBy("pair").count().where("count > 1")
     met = written(pairs.join(shared, "pair", "left_semi"), "met")
     lists_ = written(met.join(first.select("key", "place"), "key"), "pair-lists")
-    asked = lists_.select("key", "place").distinct().select("place.doc_id", F.struct("place.line", "key").alias("x"))
-    asked = written(asked.groupBy("doc_id").agg(F.collect_list("x").alias("lines")), "asked-lines")
-    sets = written(listed_words(sifted(rows, asked).join(asked, "doc_id"), rarity), "line-words")
+    asked = lists_.select("key", "place").distinct().select("place.doc_id", "place.part", F.struct("place.line", "key").alias("x"))
+    asked = written(asked.groupBy("doc_id", "part").agg(F.collect_list("x").alias("lines")), "asked-lines")
+    sets = written(listed_words(sifted(rows, asked).join(asked, ["doc_id", "part"]), rarity), "line-words")
 
     def possible(later: DataFrame, earlier: DataFrame) -> DataFrame:
         other = earlier.select("pair", F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("place").alias("before"))
@@ -177,13 +185,13 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     left = lists_.join(gone, "key", "left_anti")
     gone = gone.union(verified(possible(left, lists_), sets, percent)).withColumn("gone", F.lit(True))
     marks = first.join(gone, "key", "left").where("gone OR n > 1").select("key", F.col("place").alias("first"), "gone")
-    return lines.join(written(marks, "marks"), "key").where(F.col("gone") | (F.col("first") < place)).select("doc_id", "line")
+    return lines.join(written(marks, "marks"), "key").where(F.col("gone") | (F.col("first") < place)).select("doc_id", "part", "line")
 
 
 def without_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, text, n_lines, n_removed`` with the lines of :func:`resembling_lines` taken out of each text."""
-    gone = resembling_lines(documents, percent).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
-    rows = documents.select(F.col("doc_id").cast("bigint"), "text").join(written(gone, "gone-lines"), "doc_id", "left")
+    gone = resembling_lines(documents, percent).groupBy("doc_id", "part").agg(F.collect_set("line").alias("gone"))
+    rows = parted(documents).join(written(gone, "gone-lines"), ["doc_id", "part"], "left")
     lines = F.split(F.col("text"), "\n", -1)
     kept = F.filter(lines, lambda x, i: F.coalesce(~F.array_contains("gone", i), F.lit(True)))
     return rows.select("doc_id", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
