@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,6 +26,7 @@ from tripworks.llm import (
     toxicity,
     warc,
 )
+from tripworks.session import local_path, shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -139,6 +141,33 @@ def test_short_resembling_lines_match_brute_force(spark, percent):
     assert (151, 0) in want and {(x.doc_id, x.line) for x in line_dedup.resembling_lines(frame, percent).collect()} == want
 
 
+def test_lines_that_resemble_none_take_little_room(spark):
+    rng = random.Random(5)
+    texts = ["\n".join(" ".join(f"{rng.getrandbits(28):07x}" for _ in range(60)) for _ in range(50)) for _ in range(80)]
+    stored = lambda: sum(x.stat().st_size for x in Path(local_path(shared_dir(spark))).rglob("*.parquet"))
+    before = stored()
+    assert line_dedup.resembling_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).count() == 0
+    assert stored() - before < sum(map(len, texts)) / 3
+
+
+def test_pairs_of_several_lines_are_found_across_batches(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CHUNK", 8)
+    rng = random.Random(6)
+    rows = [(b, [rng.randrange(-9, 9) for _ in range(5)], [rng.randrange(4) for _ in range(5)]) for b in [0, 1, 2] * 9]
+    rows += [(3, [7], [1]), (3, [7], [1]), (3, [8], [2])]
+    lines = {}
+    for bucket, pairs, keys in rows:
+        for pair, key in zip(pairs, keys, strict=True):
+            lines.setdefault((bucket << 32) | pair % (1 << 32), set()).add(key)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        listed = spark.createDataFrame(rows, "bucket int, pairs array<int>, keys array<bigint>")
+        got = {(x.pair, x.key) for x in line_dedup.met_pairs(listed, 2).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {(pair, key) for pair, keys in lines.items() if len(keys) > 1 for key in keys}
+
+
 def test_texts_under_one_id_keep_their_own_lines(spark):
     rows = [(1, "a line of some words\nanother one"), (2, "only here to be read\nand this too"), (2, "A line of some words\nfound nowhere else"),
             (2, "A line of some words\nfound nowhere else"), (None, "a text without an id\nanother one"), (3, None), (3, "")]

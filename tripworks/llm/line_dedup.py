@@ -3,8 +3,8 @@
 A line is the set of its words, ordered by rarity.  Two similar lines have
 most words in common, so some words that are neighbours in one order are
 neighbours in the other, and one such pair is among the first few of each (the
-prefix).  Lines that meet in a pair are compared if their sizes and the places
-of the pair still allow the similarity, and verified by Jaccard.
+prefix).  Lines that meet in a pair are compared if their sizes and sketches
+still allow the similarity, and verified by Jaccard.
 
 Pairs take a longer prefix than single words would, but hardly any two
 unrelated lines meet in one: what follows the first look at the pairs grows
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ PERCENT = 80
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 REST = np.uint64(64 - SLOT_BITS)
+#: Pairs that a task takes in at a time.
+CHUNK = 1 << 21
 
 
 def lines_of(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -82,8 +85,36 @@ def line_words(words: Words, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return full, ranked, np.append(first, len(row))
 
 
-def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """Every line with words: its place, the key and size of its set, and the prefix a similar line must meet.
+def set_keys(ranked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of every line's set of words."""
+    sums = np.zeros(len(ranked) + 1, dtype=np.uint64)
+    np.cumsum(mixed(ranked), out=sums[1:])
+    return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
+
+
+def line_sets(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Every line with words: its place, and the key, size and sketch of its set.
+
+    A bit of the sketch tells whether an odd number of words fall on it, so
+    two sets differ in at least as many words as their sketches in bits.
+    """
+    def run(batches):
+        for batch in batches:
+            for block in text_blocks(batch):
+                words, document, number = lines_of(block)
+                full, ranked, bounds = line_words(words, rarity)
+                bits = np.uint64(1) << (mixed(ranked) >> np.uint64(58))
+                sketch = np.bitwise_xor.reduceat(bits, bounds[:-1]) if len(full) else bits
+                yield pa.RecordBatch.from_arrays([
+                    *(block.column(x).take(pa.array(document[full])) for x in ("doc_id", "part")), pa.array(number[full].astype(np.int32)),
+                    pa.array(signed(set_keys(ranked, bounds))), pa.array(np.diff(bounds).astype(np.int32)), pa.array(signed(sketch))],
+                    ["doc_id", "part", "line", "key", "n", "sketch"])
+
+    return documents.mapInArrow(run, "doc_id bigint, part bigint, line int, key bigint, n int, sketch bigint")
+
+
+def prefix_pairs(documents: DataFrame, rarity: np.ndarray, percent: int, buckets: int) -> DataFrame:
+    """The pairs of every line that a similar one must meet, with the line's key, in lists by bucket (a power of two).
 
     Of the c words that lines of n and m words share, c - 1 follow one another;
     each of the n - c and m - c others parts two of them at most.  So 3c - n - m - 1
@@ -94,22 +125,62 @@ def line_prefixes(documents: DataFrame, rarity: np.ndarray, percent: int) -> Dat
     def run(batches):
         for batch in batches:
             for block in text_blocks(batch):
-                words, document, number = lines_of(block)
-                full, ranked, bounds = line_words(words, rarity)
+                _, ranked, bounds = line_words(lines_of(block)[0], rarity)
                 size = np.diff(bounds)
-                sums = np.zeros(len(ranked) + 1, dtype=np.uint64)
-                np.cumsum(mixed(ranked), out=sums[1:])
-                keys = mixed(sums[bounds[1:]] - sums[bounds[:-1]] + size.astype(np.uint64))
+                keys, first = np.unique(set_keys(ranked, bounds), return_index=True)
                 kept = np.minimum(size - 1, size - -(-size * (2 * percent - 100) // 100) + 1)
                 kept[(size < 3) | (100 * size < percent * (size + 1))] = 0
-                pairs = mixed(mixed(ranked[:-1]) * BASE + ranked[1:])
+                kept, begin = kept[first], bounds[:-1][first]
                 upto = np.concatenate([[0], np.cumsum(kept)])
-                flat = pairs[np.repeat(bounds[:-1] - upto[:-1], kept) + np.arange(upto[-1])]
+                pairs = mixed(mixed(ranked[:-1]) * BASE + ranked[1:])[np.repeat(begin - upto[:-1], kept) + np.arange(upto[-1])]
+                bucket = (pairs >> np.uint64(32)).astype(np.int64) % buckets
+                order = np.argsort(bucket, kind="stable")
+                held, start = np.unique(bucket[order], return_index=True)
+                start = np.append(start, len(order))
                 yield pa.RecordBatch.from_arrays([
-                    *(block.column(x).take(pa.array(document[full])) for x in ("doc_id", "part")), pa.array(number[full].astype(np.int32)), pa.array(signed(keys)),
-                    pa.array(size.astype(np.int32)), lists(signed(flat), upto)], ["doc_id", "part", "line", "key", "n", "prefix"])
+                    pa.array(held.astype(np.int32)), lists(pairs[order].astype(np.uint32).view(np.int32), start),
+                    lists(signed(np.repeat(keys, kept)[order]), start)], ["bucket", "pairs", "keys"])
+
+    return documents.mapInArrow(run, "bucket int, pairs array<int>, keys array<bigint>")
+
+
+def met_pairs(listed: DataFrame, buckets: int) -> DataFrame:
+    """``pair, key`` of the pairs that several different lines have; some rows may come twice.
+
+    A task remembers one line of each pair, so a pair that very many lines
+    have takes no more memory than any other.
+    """
+    def run(batches):
+        pair, key, told = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+        waiting, size = [], 0
+
+        def merge():
+            nonlocal pair, key, told
+            pair, key = (np.concatenate([x, *more]) for x, more in zip((pair, key), zip(*waiting, strict=True), strict=True))
+            told = np.append(told, np.zeros(len(pair) - len(told), dtype=bool))
+            order = np.lexsort((~told, key, pair))
+            pair, key, told = pair[order], key[order], told[order]
+            new = np.append(True, (pair[1:] != pair[:-1]) | (key[1:] != key[:-1]))
+            pair, key, told = pair[new], key[new], told[new]
+            first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+            several = np.diff(np.append(first, len(pair))) > 1
+            out = np.repeat(several, np.diff(np.append(first, len(pair)))) & ~told
+            found = pa.RecordBatch.from_arrays([pa.array(pair[out]), pa.array(key[out])], ["pair", "key"])
+            pair, key, told = pair[first], key[first], told[first] | several
+            return found
+
+        for batch in batches:
+            pairs, keys = batch.column("pairs"), batch.column("keys")
+            bucket = np.repeat(batch.column("bucket").to_numpy().astype(np.int64), pc.list_value_length(pairs).to_numpy())
+            waiting.append(((bucket << 32) | pairs.flatten().to_numpy().view(np.uint32), keys.flatten().to_numpy()))
+            size += len(bucket)
+            if size > max(CHUNK, len(pair)):
+                yield merge()
+                waiting, size = [], 0
+        if size:
+            yield merge()
 
-    return documents.mapInArrow(run, "doc_id bigint, part bigint, line int, key bigint, n int, prefix array<bigint>")
+    return listed.repartition(buckets, "bucket").mapInArrow(run, "pair bigint, key bigint")
 
 
 def listed_words(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -130,10 +201,15 @@ def listed_words(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
     return documents.mapInArrow(run, "key bigint, words array<bigint>").dropDuplicates(["key"])
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The later lines of ``pairs(key, other)`` that reach the similarity."""
+def verified(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
+    """The later lines of ``pairs(key, place, other, before)`` that reach the similarity."""
+    pairs = written(pairs, "line-pairs")
+    asked = pairs.select("key", "place").union(pairs.select("other", "before")).distinct()
+    asked = asked.select("place.doc_id", "place.part", F.struct("place.line", "key").alias("x"))
+    asked = written(asked.groupBy("doc_id", "part").agg(F.collect_list("x").alias("lines")), "asked-lines")
+    sets = written(listed_words(sifted(documents, asked).join(asked, ["doc_id", "part"]), rarity), "line-words")
     same = F.size(F.array_intersect("words", "others"))
-    joined = pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("others")), "other")
+    joined = pairs.select("key", "other").join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("others")), "other")
     return joined.where(100 * same >= percent * (F.size("words") + F.size("others") - same)).select("key").distinct()
 
 
@@ -160,31 +236,28 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         raise ValueError(f"percent must be over 60 and at most 100, not {percent}")
     ship_package(documents.sparkSession)
     rows = parted(documents)
-    rarity = np.argsort(np.argsort(word_slots(rows), kind="stable")).astype(np.uint64)
-    lines = written(line_prefixes(rows, rarity, percent), "lines")
+    counts = word_slots(rows)
+    rarity = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
+    lines = written(line_sets(rows, rarity), "lines")
     place = F.struct("doc_id", "part", "line")
-    first = written(lines.groupBy("key").agg(F.min(place).alias("place"), F.count("*").alias("n")), "line-places")
-    distinct = lines.where(F.size("prefix") > 0).groupBy("key").agg(F.min(F.struct("n", "prefix")).alias("x"))
-    pairs = distinct.select("key", "x.n", F.posexplode("x.prefix").alias("i", "pair"))
-    shared = pairs.groupBy("pair").count().where("count > 1")
-    met = written(pairs.join(shared, "pair", "left_semi"), "met")
-    lists_ = written(met.join(first.select("key", "place"), "key"), "pair-lists")
-    asked = lists_.select("key", "place").distinct().select("place.doc_id", "place.part", F.struct("place.line", "key").alias("x"))
-    asked = written(asked.groupBy("doc_id", "part").agg(F.collect_list("x").alias("lines")), "asked-lines")
-    sets = written(listed_words(sifted(rows, asked).join(asked, ["doc_id", "part"]), rarity), "line-words")
+    first = written(lines.groupBy("key").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.min("n").alias("n"),
+                                             F.min("sketch").alias("sketch")), "line-places")
+    buckets = max(32, 1 << (int(counts.sum()) // CHUNK).bit_length())
+    met = written(met_pairs(prefix_pairs(rows, rarity, percent, buckets), buckets), "met")
+    lists_ = written(met.join(first.drop("copies"), "key"), "pair-lists")
 
     def possible(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        other = earlier.select("pair", F.col("key").alias("other"), F.col("n").alias("m"), F.col("i").alias("j"), F.col("place").alias("before"))
-        longest = F.least("i", "j") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))  # of the common words
+        other = earlier.select("pair", F.col("key").alias("other"), F.col("n").alias("m"), F.col("sketch").alias("bits"), F.col("place").alias("before"))
+        apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("bits")))  # words that only one has, or fewer
         return later.join(other, "pair").where(
             (F.col("before") < F.col("place")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-            & (100 * longest >= percent * (F.col("n") + F.col("m") - longest))).select("key", "other").distinct()
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m")))).select("key", "place", "other", "before").distinct()
 
-    heads = lists_.groupBy("pair").agg(F.min_by(F.struct("key", "n", "i", "place"), "place").alias("x")).select("pair", "x.*")
-    gone = written(verified(possible(lists_, heads), sets, percent), "like-first")
+    heads = lists_.groupBy("pair").agg(F.min_by(F.struct("key", "n", "sketch", "place"), "place").alias("x")).select("pair", "x.*")
+    gone = written(verified(possible(lists_, heads), rows, rarity, percent), "like-first")
     left = lists_.join(gone, "key", "left_anti")
-    gone = gone.union(verified(possible(left, lists_), sets, percent)).withColumn("gone", F.lit(True))
-    marks = first.join(gone, "key", "left").where("gone OR n > 1").select("key", F.col("place").alias("first"), "gone")
+    gone = gone.union(verified(possible(left, lists_), rows, rarity, percent)).withColumn("gone", F.lit(True))
+    marks = first.join(gone, "key", "left").where("gone OR copies > 1").select("key", F.col("place").alias("first"), "gone")
     return lines.join(written(marks, "marks"), "key").where(F.col("gone") | (F.col("first") < place)).select("doc_id", "part", "line")
 
 
