@@ -150,6 +150,30 @@ def test_lines_that_resemble_none_take_little_room(spark):
     assert stored() - before < sum(map(len, texts)) / 3
 
 
+def test_lines_that_only_share_pairs_of_words_take_little_room(spark):
+    rng = random.Random(9)
+    texts = ["\n".join(" ".join(words_of(rng, 30, 600)) for _ in range(50)) for _ in range(120)]
+    stored = lambda: sum(x.stat().st_size for x in Path(local_path(shared_dir(spark))).rglob("*.parquet"))
+    before = stored()
+    assert line_dedup.resembling_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).count() == 0
+    assert stored() - before < 1.5 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("few", [2, 5, 40])
+def test_similar_lines_meet_whether_few_or_many_have_a_pair(spark, monkeypatch, few):
+    monkeypatch.setattr(line_dedup, "FEW", few)
+    monkeypatch.setattr(line_dedup, "CHUNK", 64)
+    rng = random.Random(few)
+    base, lines = words_of(rng, 24), []
+    for _ in range(60):
+        lines.append(set(edited(rng, base, rng.randrange(1, 6))))
+    lines += [set(words_of(rng, 300)) for _ in range(3)]
+    lines += [set(edited(rng, sorted(lines[-1]), 20)), set(edited(rng, sorted(lines[-2]), 60))]
+    want = {(i, 0) for i, a in enumerate(lines) if any(100 * len(a & b) >= 80 * len(a | b) for b in lines[:i])}
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    assert {(x.doc_id, x.line) for x in line_dedup.resembling_lines(frame).collect()} == want and 1 < len(want) < 62
+
+
 def test_pairs_of_several_lines_are_found_across_batches(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "CHUNK", 8)
     rng = random.Random(6)

@@ -7,8 +7,9 @@ prefix).  Lines that meet in a pair are compared if their sizes and sketches
 still allow the similarity, and verified by Jaccard.
 
 Pairs take a longer prefix than single words would, but hardly any two
-unrelated lines meet in one: what follows the first look at the pairs grows
-with the number of similar lines only.
+unrelated lines meet in one.  Lines go by tags there, which hold their size and
+a small sketch, so that of the few lines that most pairs have, only those that
+may be similar go on: what follows grows with the number of similar lines.
 
 * Equal lines count once, with their first place in the collection.
 * Rarity comes from a table of fixed size: words are counted by hash slot over
@@ -38,6 +39,8 @@ SLOTS = 1 << SLOT_BITS
 REST = np.uint64(64 - SLOT_BITS)
 #: Pairs that a task takes in at a time.
 CHUNK = 1 << 21
+#: Lines of a pair that are compared with each other at once, by their tags.
+FEW = 32
 
 
 def lines_of(block: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -92,29 +95,51 @@ def set_keys(ranked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
-def line_sets(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Every line with words: its place, and the key, size and sketch of its set.
+def set_sketches(ranked: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A sketch of every line's set: a bit tells whether an odd number of words fall on it.
+
+    So two sets differ in at least as many words as their sketches in bits.
+    """
+    bits = np.uint64(1) << (mixed(ranked) >> np.uint64(58))
+    return np.bitwise_xor.reduceat(bits, bounds[:-1]) if len(bounds) > 1 else bits
 
-    A bit of the sketch tells whether an odd number of words fall on it, so
-    two sets differ in at least as many words as their sketches in bits.
+
+def set_tags(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Half a sketch, 24 bits of the key and the size, up to 255, of every set in 64 bits.
+
+    Two different sets with one tag are never compared.  Similar sets have one
+    with a probability under 2e-9: their sketches have to agree too.
     """
+    half = (sketches ^ (sketches << np.uint64(32))) >> np.uint64(32) << np.uint64(32)
+    return half | (keys & np.uint64(0xFFFFFF00)) | np.minimum(sizes, 255).astype(np.uint64)
+
+
+def may_resemble(tags: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sizes and sketches in two tags allow the similarity."""
+    n, m = (tags & 255), (others & 255)
+    apart = np.bitwise_count((tags ^ others).view(np.uint64) >> np.uint64(32)).astype(np.int64)
+    near = (100 * np.minimum(n, m) >= percent * np.maximum(n, m)) & ((100 + percent) * apart <= (100 - percent) * (n + m))
+    return near | (np.maximum(n, m) == 255)
+
+
+def line_sets(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Every line with words: its place, and the key, tag, size and sketch of its set."""
     def run(batches):
         for batch in batches:
             for block in text_blocks(batch):
                 words, document, number = lines_of(block)
                 full, ranked, bounds = line_words(words, rarity)
-                bits = np.uint64(1) << (mixed(ranked) >> np.uint64(58))
-                sketch = np.bitwise_xor.reduceat(bits, bounds[:-1]) if len(full) else bits
+                keys, size, sketch = set_keys(ranked, bounds), np.diff(bounds), set_sketches(ranked, bounds)
                 yield pa.RecordBatch.from_arrays([
                     *(block.column(x).take(pa.array(document[full])) for x in ("doc_id", "part")), pa.array(number[full].astype(np.int32)),
-                    pa.array(signed(set_keys(ranked, bounds))), pa.array(np.diff(bounds).astype(np.int32)), pa.array(signed(sketch))],
-                    ["doc_id", "part", "line", "key", "n", "sketch"])
+                    pa.array(signed(keys)), pa.array(signed(set_tags(keys, size, sketch))), pa.array(size.astype(np.int32)),
+                    pa.array(signed(sketch))], ["doc_id", "part", "line", "key", "tag", "n", "sketch"])
 
-    return documents.mapInArrow(run, "doc_id bigint, part bigint, line int, key bigint, n int, sketch bigint")
+    return documents.mapInArrow(run, "doc_id bigint, part bigint, line int, key bigint, tag bigint, n int, sketch bigint")
 
 
 def prefix_pairs(documents: DataFrame, rarity: np.ndarray, percent: int, buckets: int) -> DataFrame:
-    """The pairs of every line that a similar one must meet, with the line's key, in lists by bucket (a power of two).
+    """The pairs of every line that a similar one must meet, with the line's tag, in lists by bucket (a power of two).
 
     Of the c words that lines of n and m words share, c - 1 follow one another;
     each of the n - c and m - c others parts two of them at most.  So 3c - n - m - 1
@@ -127,7 +152,7 @@ def prefix_pairs(documents: DataFrame, rarity: np.ndarray, percent: int, buckets
             for block in text_blocks(batch):
                 _, ranked, bounds = line_words(lines_of(block)[0], rarity)
                 size = np.diff(bounds)
-                keys, first = np.unique(set_keys(ranked, bounds), return_index=True)
+                tags, first = np.unique(set_tags(set_keys(ranked, bounds), size, set_sketches(ranked, bounds)), return_index=True)
                 kept = np.minimum(size - 1, size - -(-size * (2 * percent - 100) // 100) + 1)
                 kept[(size < 3) | (100 * size < percent * (size + 1))] = 0
                 kept, begin = kept[first], bounds[:-1][first]
@@ -139,16 +164,18 @@ def prefix_pairs(documents: DataFrame, rarity: np.ndarray, percent: int, buckets
                 start = np.append(start, len(order))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(held.astype(np.int32)), lists(pairs[order].astype(np.uint32).view(np.int32), start),
-                    lists(signed(np.repeat(keys, kept)[order]), start)], ["bucket", "pairs", "keys"])
+                    lists(signed(np.repeat(tags, kept)[order]), start)], ["bucket", "pairs", "keys"])
 
     return documents.mapInArrow(run, "bucket int, pairs array<int>, keys array<bigint>")
 
 
-def met_pairs(listed: DataFrame, buckets: int) -> DataFrame:
+def met_pairs(listed: DataFrame, buckets: int, few: int = 1, percent: int = PERCENT) -> DataFrame:
     """``pair, key`` of the pairs that several different lines have; some rows may come twice.
 
-    A task remembers one line of each pair, so a pair that very many lines
-    have takes no more memory than any other.
+    Where up to ``few`` lines have a pair, their keys must be tags: every two of
+    them that may be similar get a pair of their own, below zero, instead.
+    A task remembers no more lines of a pair than that, so a pair that very many
+    lines have takes little memory.
     """
     def run(batches):
         pair, key, told = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
@@ -163,12 +190,28 @@ def met_pairs(listed: DataFrame, buckets: int) -> DataFrame:
             new = np.append(True, (pair[1:] != pair[:-1]) | (key[1:] != key[:-1]))
             pair, key, told = pair[new], key[new], told[new]
             first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
-            several = np.diff(np.append(first, len(pair))) > 1
-            out = np.repeat(several, np.diff(np.append(first, len(pair)))) & ~told
+            lines = np.diff(np.append(first, len(pair)))
+            crowded = np.repeat((lines > few) | np.logical_or.reduceat(told, first), lines)
+            out = crowded & ~told
             found = pa.RecordBatch.from_arrays([pa.array(pair[out]), pa.array(key[out])], ["pair", "key"])
-            pair, key, told = pair[first], key[first], told[first] | several
+            kept = ~crowded
+            kept[first] = True
+            pair, key, told = pair[kept], key[kept], crowded[kept]
             return found
 
+        def compared():
+            one, two = [key[:0]], [key[:0]]
+            for apart in range(1, few):
+                at = np.flatnonzero(pair[apart:] == pair[:-apart])
+                if not len(at):
+                    break
+                at = at[may_resemble(key[at], key[at + apart], percent)]
+                one.append(key[at])
+                two.append(key[at + apart])
+            one, two = np.concatenate(one), np.concatenate(two)
+            own, at = np.unique(signed(mixed(mixed(one.view(np.uint64)) * BASE + two.view(np.uint64)) | np.uint64(1 << 63)), return_index=True)
+            return pa.RecordBatch.from_arrays([pa.array(np.tile(own, 2)), pa.array(np.append(one[at], two[at]))], ["pair", "key"])
+
         for batch in batches:
             pairs, keys = batch.column("pairs"), batch.column("keys")
             bucket = np.repeat(batch.column("bucket").to_numpy().astype(np.int64), pc.list_value_length(pairs).to_numpy())
@@ -179,6 +222,7 @@ def met_pairs(listed: DataFrame, buckets: int) -> DataFrame:
                 waiting, size = [], 0
         if size:
             yield merge()
+        yield compared()
 
     return listed.repartition(buckets, "bucket").mapInArrow(run, "pair bigint, key bigint")
 
@@ -240,11 +284,12 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     rarity = np.argsort(np.argsort(counts, kind="stable")).astype(np.uint64)
     lines = written(line_sets(rows, rarity), "lines")
     place = F.struct("doc_id", "part", "line")
-    first = written(lines.groupBy("key").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.min("n").alias("n"),
-                                             F.min("sketch").alias("sketch")), "line-places")
+    first = written(lines.groupBy("key").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.min("tag").alias("tag"),
+                                             F.min("n").alias("n"), F.min("sketch").alias("sketch")), "line-places")
     buckets = max(32, 1 << (int(counts.sum()) // CHUNK).bit_length())
-    met = written(met_pairs(prefix_pairs(rows, rarity, percent, buckets), buckets), "met")
-    lists_ = written(met.join(first.drop("copies"), "key"), "pair-lists")
+    met = written(met_pairs(prefix_pairs(rows, rarity, percent, buckets), buckets, FEW, percent), "met")
+    met = met.distinct().withColumnRenamed("key", "tag")
+    lists_ = written(met.join(first.drop("copies"), "tag").drop("tag"), "pair-lists")
 
     def possible(later: DataFrame, earlier: DataFrame) -> DataFrame:
         other = earlier.select("pair", F.col("key").alias("other"), F.col("n").alias("m"), F.col("sketch").alias("bits"), F.col("place").alias("before"))
@@ -255,8 +300,9 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     heads = lists_.groupBy("pair").agg(F.min_by(F.struct("key", "n", "sketch", "place"), "place").alias("x")).select("pair", "x.*")
     gone = written(verified(possible(lists_, heads), rows, rarity, percent), "like-first")
-    left = lists_.join(gone, "key", "left_anti")
-    gone = gone.union(verified(possible(left, lists_), rows, rarity, percent)).withColumn("gone", F.lit(True))
+    crowded = lists_.where("pair >= 0")  # where only two lines meet, the later one has been compared
+    left = crowded.join(gone, "key", "left_anti")
+    gone = gone.union(verified(possible(left, crowded), rows, rarity, percent)).withColumn("gone", F.lit(True))
     marks = first.join(gone, "key", "left").where("gone OR copies > 1").select("key", F.col("place").alias("first"), "gone")
     return lines.join(written(marks, "marks"), "key").where(F.col("gone") | (F.col("first") < place)).select("doc_id", "part", "line")
 
