@@ -174,6 +174,26 @@ def test_similar_lines_meet_whether_few_or_many_have_a_pair(spark, monkeypatch,
     assert {(x.doc_id, x.line) for x in line_dedup.resembling_lines(frame).collect()} == want and 1 < len(want) < 62
 
 
+@pytest.mark.parametrize("few", [4, 32])
+def test_many_near_copies_of_a_line_make_few_rows(spark, monkeypatch, few):
+    tables, write = {}, line_dedup.written
+
+    def counted(frame, name):
+        out = write(frame, name)
+        tables[name] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "written", counted)
+    monkeypatch.setattr(line_dedup, "FEW", few)
+    rng = random.Random(12)
+    base = words_of(rng, 40)
+    lines = [set(edited(rng, base, rng.randrange(1, 8))) for _ in range(300)]
+    want = {i for i, a in enumerate(lines) if any(100 * len(a & b) >= 80 * len(a | b) for b in lines[:i])}
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id bigint, text string")
+    assert {x.doc_id for x in line_dedup.resembling_lines(frame).collect()} == want and 100 < len(want) < 300
+    assert max(tables.values()) < 6 * len(lines), tables
+
+
 def test_pairs_of_several_lines_are_found_across_batches(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "CHUNK", 8)
     rng = random.Random(6)

@@ -15,9 +15,12 @@ may be similar go on: what follows grows with the number of similar lines.
 * Rarity comes from a table of fixed size: words are counted by hash slot over
   all lines.  Any order that all lines share gives exact results; this one
   puts the words that crowd a collection last.
-* A line can only be removed by an earlier one.  Of the lines that meet in a
-  pair, each is first compared with the earliest; most copies end there.
-  Those that are left are compared with all earlier lines they meet.
+* Near copies meet in many pairs.  The lines of a pair are grouped under one of
+  them, its leader, and as near copies have few leaders, each line is in few
+  groups.
+* A line can only be removed by an earlier one, and one is enough.  Each is first
+  compared with the earliest of its groups; most copies end there.  For those
+  that are left, the search ends at the first line that they resemble.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.blocks import BASE, LOWER, Words, lists, mixed, signed, text_blocks, text_bytes
@@ -170,13 +173,18 @@ def prefix_pairs(documents: DataFrame, rarity: np.ndarray, percent: int, buckets
 
 
 def met_pairs(listed: DataFrame, buckets: int, few: int = 1, percent: int = PERCENT) -> DataFrame:
-    """``pair, key`` of the pairs that several different lines have; some rows may come twice.
+    """``pair, key, leader`` of the pairs that several different lines have; some rows may come twice.
 
-    Where up to ``few`` lines have a pair, their keys must be tags: every two of
-    them that may be similar get a pair of their own, below zero, instead.
+    The leader is one of the pair's lines.  Near copies share many pairs but few
+    leaders, so ``leader, key`` brings the same lines together in far fewer rows.
+    Where up to ``few`` lines have a pair, their keys must be tags: only lines
+    that may be similar, if by way of others, get a leader in common.
     A task remembers no more lines of a pair than that, so a pair that very many
     lines have takes little memory.
     """
+    def rows(*columns):
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["pair", "key", "leader"])
+
     def run(batches):
         pair, key, told = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
         waiting, size = [], 0
@@ -185,7 +193,7 @@ def met_pairs(listed: DataFrame, buckets: int, few: int = 1, percent: int = PERC
             nonlocal pair, key, told
             pair, key = (np.concatenate([x, *more]) for x, more in zip((pair, key), zip(*waiting, strict=True), strict=True))
             told = np.append(told, np.zeros(len(pair) - len(told), dtype=bool))
-            order = np.lexsort((~told, key, pair))
+            order = np.lexsort((key, ~told, pair))
             pair, key, told = pair[order], key[order], told[order]
             new = np.append(True, (pair[1:] != pair[:-1]) | (key[1:] != key[:-1]))
             pair, key, told = pair[new], key[new], told[new]
@@ -193,24 +201,29 @@ def met_pairs(listed: DataFrame, buckets: int, few: int = 1, percent: int = PERC
             lines = np.diff(np.append(first, len(pair)))
             crowded = np.repeat((lines > few) | np.logical_or.reduceat(told, first), lines)
             out = crowded & ~told
-            found = pa.RecordBatch.from_arrays([pa.array(pair[out]), pa.array(key[out])], ["pair", "key"])
+            found = rows(pair[out], key[out], np.repeat(key[first], lines)[out])
             kept = ~crowded
             kept[first] = True
             pair, key, told = pair[kept], key[kept], crowded[kept]
             return found
 
         def compared():
-            one, two = [key[:0]], [key[:0]]
+            one, two = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for apart in range(1, few):
                 at = np.flatnonzero(pair[apart:] == pair[:-apart])
                 if not len(at):
                     break
                 at = at[may_resemble(key[at], key[at + apart], percent)]
-                one.append(key[at])
-                two.append(key[at + apart])
+                one.append(at)
+                two.append(at + apart)
             one, two = np.concatenate(one), np.concatenate(two)
-            own, at = np.unique(signed(mixed(mixed(one.view(np.uint64)) * BASE + two.view(np.uint64)) | np.uint64(1 << 63)), return_index=True)
-            return pa.RecordBatch.from_arrays([pa.array(np.tile(own, 2)), pa.array(np.append(one[at], two[at]))], ["pair", "key"])
+            leader, before = np.arange(len(pair)), None
+            while before is None or (leader != before).any():
+                before = leader.copy()
+                np.minimum.at(leader, two, leader[one])
+                np.minimum.at(leader, one, leader[two])
+            at = np.union1d(one, two)
+            return rows(pair[at], key[at], key[leader[at]])
 
         for batch in batches:
             pairs, keys = batch.column("pairs"), batch.column("keys")
@@ -224,7 +237,7 @@ def met_pairs(listed: DataFrame, buckets: int, few: int = 1, percent: int = PERC
             yield merge()
         yield compared()
 
-    return listed.repartition(buckets, "bucket").mapInArrow(run, "pair bigint, key bigint")
+    return listed.repartition(buckets, "bucket").mapInArrow(run, "pair bigint, key bigint, leader bigint")
 
 
 def listed_words(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
@@ -245,16 +258,39 @@ def listed_words(documents: DataFrame, rarity: np.ndarray) -> DataFrame:
     return documents.mapInArrow(run, "key bigint, words array<bigint>").dropDuplicates(["key"])
 
 
-def verified(pairs: DataFrame, documents: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
-    """The later lines of ``pairs(key, place, other, before)`` that reach the similarity."""
-    pairs = written(pairs, "line-pairs")
-    asked = pairs.select("key", "place").union(pairs.select("other", "before")).distinct()
-    asked = asked.select("place.doc_id", "place.part", F.struct("place.line", "key").alias("x"))
+def near(percent: int, *more: str) -> Column:
+    """Whether the lines ``a`` and ``b`` of a group may be similar by their sizes and sketches, and ``more`` holds."""
+    apart = "bit_count(a.sketch ^ b.sketch)"  # words that only one has, or fewer
+    return F.expr(" AND ".join([
+        "a.leader = b.leader", "a.key != b.key", f"100 * least(a.n, b.n) >= {percent} * greatest(a.n, b.n)",
+        f"{100 + percent} * {apart} <= {100 - percent} * (a.n + b.n)", *more]))
+
+
+def like_earlier(groups: DataFrame, documents: DataFrame, rarity: np.ndarray, percent: int) -> DataFrame:
+    """``key`` of the lines of ``groups(leader, key, n, sketch, place)`` that resemble an earlier one of their group.
+
+    Most resemble the first of a group.  Only for the others are the words of
+    more lines brought together, and one similar line ends the search.
+    """
+    def with_partner(lines, others, *more):
+        return lines.alias("a").join(others.alias("b"), near(percent, *more), "left_semi")
+
+    groups = written(groups, "line-groups")
+    groups = written(with_partner(groups, groups), "near-lines")
+    asked = groups.select("key", "place").distinct().select("place.doc_id", "place.part", F.struct("place.line", "key").alias("x"))
     asked = written(asked.groupBy("doc_id", "part").agg(F.collect_list("x").alias("lines")), "asked-lines")
     sets = written(listed_words(sifted(documents, asked).join(asked, ["doc_id", "part"]), rarity), "line-words")
-    same = F.size(F.array_intersect("words", "others"))
-    joined = pairs.select("key", "other").join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("words").alias("others")), "other")
-    return joined.where(100 * same >= percent * (F.size("words") + F.size("others") - same)).select("key").distinct()
+    similar = f"{100 + percent} * size(array_intersect(a.words, b.words)) >= {percent} * (size(a.words) + size(b.words))"
+
+    heads = groups.groupBy("leader").agg(F.min_by(F.struct("key", "n", "sketch", "place"), "place").alias("x")).select("leader", "x.*")
+    pairs = groups.alias("a").join(heads.alias("b"), near(percent)).select("a.key", F.col("b.key").alias("head")).distinct()
+    gone = pairs.join(sets.alias("a"), "key").join(sets.alias("b"), F.expr("head = b.key")).where(similar).select("a.key").distinct()
+    gone = written(gone, "like-first")
+
+    others = groups.join(heads.select("leader", "key"), ["leader", "key"], "left_anti")
+    left = written(with_partner(others.join(gone, "key", "left_anti"), others, "b.place < a.place"), "lines-left")
+    others = written(with_partner(others, left, "a.place < b.place"), "lines-before")
+    return gone.union(with_partner(left.join(sets, "key"), others.join(sets, "key"), "b.place < a.place", similar).select("key").distinct())
 
 
 def parted(documents: DataFrame) -> DataFrame:
@@ -287,22 +323,9 @@ def resembling_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = written(lines.groupBy("key").agg(F.min(place).alias("place"), F.count("*").alias("copies"), F.min("tag").alias("tag"),
                                              F.min("n").alias("n"), F.min("sketch").alias("sketch")), "line-places")
     buckets = max(32, 1 << (int(counts.sum()) // CHUNK).bit_length())
-    met = written(met_pairs(prefix_pairs(rows, rarity, percent, buckets), buckets, FEW, percent), "met")
-    met = met.distinct().withColumnRenamed("key", "tag")
-    lists_ = written(met.join(first.drop("copies"), "tag").drop("tag"), "pair-lists")
-
-    def possible(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        other = earlier.select("pair", F.col("key").alias("other"), F.col("n").alias("m"), F.col("sketch").alias("bits"), F.col("place").alias("before"))
-        apart = F.bit_count(F.col("sketch").bitwiseXOR(F.col("bits")))  # words that only one has, or fewer
-        return later.join(other, "pair").where(
-            (F.col("before") < F.col("place")) & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m")))).select("key", "place", "other", "before").distinct()
-
-    heads = lists_.groupBy("pair").agg(F.min_by(F.struct("key", "n", "sketch", "place"), "place").alias("x")).select("pair", "x.*")
-    gone = written(verified(possible(lists_, heads), rows, rarity, percent), "like-first")
-    crowded = lists_.where("pair >= 0")  # where only two lines meet, the later one has been compared
-    left = crowded.join(gone, "key", "left_anti")
-    gone = gone.union(verified(possible(left, crowded), rows, rarity, percent)).withColumn("gone", F.lit(True))
+    met = met_pairs(prefix_pairs(rows, rarity, percent, buckets), buckets, FEW, percent)
+    met = written(met.select("leader", F.col("key").alias("tag")).distinct(), "met")
+    gone = like_earlier(met.join(first.drop("copies"), "tag").drop("tag"), rows, rarity, percent).withColumn("gone", F.lit(True))
     marks = first.join(gone, "key", "left").where("gone OR copies > 1").select("key", F.col("place").alias("first"), "gone")
     return lines.join(written(marks, "marks"), "key").where(F.col("gone") | (F.col("first") < place)).select("doc_id", "part", "line")
 
